@@ -35,7 +35,7 @@ SELECT movie_id, max(title COLLATE "binary") AS title FROM movie_catalog WHERE m
 """
 
 USER_DICTIONARY_SQL = f"""
-SELECT user_name, CAST(row_number() OVER (ORDER BY CAST(user_name AS BLOB)) - 1 AS INTEGER) AS user_index
+SELECT user_name, CAST(row_number() OVER (ORDER BY user_name) - 1 AS INTEGER) AS user_index
 FROM (SELECT DISTINCT user_name FROM ({CLEAN_RATINGS_SQL}))
 """
 
