@@ -30,6 +30,37 @@ def _margin(w: np.ndarray, col: str = "features"):
     return vsum([F.col(col)[j] * F.lit(float(w[j])) for j in range(len(w))])
 
 
+def _gradient_pass(data: DataFrame, w: np.ndarray, loss: str, col: str) -> tuple[np.ndarray, float]:
+    """Summed row gradients of one loss at ``w``, computed per partition with NumPy."""
+    d = len(w)
+
+    def partial(batches):
+        acc = np.zeros(d + 1)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.vstack(pdf[col].to_numpy())
+            y = pdf["_r"].to_numpy(dtype=float)
+            m = x @ w
+            if loss == "squared":
+                coef = m - y
+            elif loss == "logistic":
+                coef = 1.0 / (1.0 + np.exp(-m)) - y
+            else:
+                s = 2.0 * y - 1.0
+                coef = np.where(s * m < 1.0, -s, 0.0)
+            acc[:d] += coef @ x
+            acc[d] += len(y)
+        yield pd.DataFrame({"k": np.arange(d + 1, dtype=np.int32), "v": acc})
+
+    # One (d + 1)-vector per partition reaches the driver; no shuffle stage per iteration.
+    rows = data.mapInPandas(partial, "k int, v double").collect()
+    acc = np.zeros(d + 1)
+    for r in rows:
+        acc[r["k"]] += r["v"]
+    return acc[:d], acc[d]
+
+
 def descent(
     df: DataFrame, loss: str, iterations: int, step: float = 1.0, reg: float = 0.0,
     response: str = "y", width: int = WIDTH, tol: float = 0.001, col: str = "features",
@@ -38,32 +69,25 @@ def descent(
 
     ``w <- w (1 - eta reg) - eta mean(g)`` with ``eta = step / sqrt(t)``; stops when
     ``|dw| < tol * max(|w|, 1)``.  Losses: ``squared``, ``logistic``, ``hinge``.
+    Each iteration is one pass over the persisted rows; the weights travel in the
+    task closure, so no plan is recompiled between iterations.
     """
+    if loss not in ("squared", "logistic", "hinge"):
+        raise ValueError(loss)
     data = df.select(col, F.col(response).cast("double").alias("_r")).persist()
-    n = data.count()
     w = np.zeros(width)
     t_done = 0
-    for t in range(1, iterations + 1):
-        m = _margin(w, col)
-        y = F.col("_r")
-        if loss == "squared":
-            coef = m - y
-        elif loss == "logistic":
-            coef = 1.0 / (1.0 + F.exp(-m)) - y
-        elif loss == "hinge":
-            s = 2.0 * y - 1.0
-            coef = F.when(s * m < 1.0, -s).otherwise(F.lit(0.0))
-        else:
-            raise ValueError(loss)
-        row = data.agg(*[F.sum(coef * F.col(col)[j]) for j in range(width)]).first()
-        g = np.array([float(v) if v is not None else 0.0 for v in row]) / max(n, 1)
-        eta = step / math.sqrt(t)
-        new = w * (1.0 - eta * reg) - eta * g
-        t_done = t
-        converged = np.linalg.norm(new - w) < tol * max(np.linalg.norm(new), 1.0)
-        w = new
-        if converged or not np.all(np.isfinite(w)):
-            break
+    with np.errstate(over="ignore", invalid="ignore"):
+        for t in range(1, iterations + 1):
+            g_sum, n = _gradient_pass(data, w, loss, col)
+            g = g_sum / max(n, 1.0)
+            eta = step / math.sqrt(t)
+            new = w * (1.0 - eta * reg) - eta * g
+            t_done = t
+            converged = np.linalg.norm(new - w) < tol * max(np.linalg.norm(new), 1.0)
+            w = new
+            if converged or not np.all(np.isfinite(w)):
+                break
     data.unpersist()
     return w, t_done
 
@@ -378,8 +402,8 @@ def kernel_gradient(df: DataFrame, landmarks, proj, gamma, b, w, epsilon: float,
             acc[m + 2] += len(y)
         yield pd.DataFrame({"k": np.arange(m + 3, dtype=np.int32), "v": acc})
 
-    rows = df.select(col, response).mapInPandas(partial, "k int, v double").groupBy("k").agg(F.sum("v").alias("v")).collect()
+    rows = df.select(col, response).mapInPandas(partial, "k int, v double").collect()
     acc = np.zeros(m + 3)
     for r in rows:
-        acc[r["k"]] = r["v"]
+        acc[r["k"]] += r["v"]
     return acc[:m], acc[m], acc[m + 1], acc[m + 2]

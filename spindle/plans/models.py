@@ -388,8 +388,8 @@ def kernel_svr(spark: SparkSession, data_dir: str, c: float = 10.0, gamma: float
     """Epsilon-insensitive RBF regression by subgradient descent on Nystrom features; support-vector ratio."""
     train, test, lm, proj = _kernel_setup(spark, data_dir, landmarks, gamma)
     train = train.cache()
-    m = proj.shape[1]
-    w, b = np.zeros(m), float(train.agg(F.avg("target")).first()[0])
+    # Warm start from the ridge solution on the same features, then descend on the tube loss.
+    b, w = L.ridge_solve(L.kernel_stats(train, lm, proj, gamma, "target"), 1.0 / c)
     lam = 1.0 / c
     for t in range(1, iterations + 1):
         g, gb, _, n = L.kernel_gradient(train, lm, proj, gamma, b, w, epsilon, "target")
