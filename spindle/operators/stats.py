@@ -82,7 +82,7 @@ def column_cosine(df: DataFrame, width: int = WIDTH, col: str = "features") -> D
 
 def column_cosine_sampled(
     df: DataFrame, threshold: float = 0.5, width: int = WIDTH, col: str = "features",
-    key: str = "point_id", seed: int = 7, oversample: float = 10.0,
+    key: str = "point_id", seed: int = 7, oversample: float = 1000.0,
 ) -> DataFrame:
     """DIMSUM estimate of column cosines, accurate for pairs at or above ``threshold``.
 
