@@ -164,7 +164,8 @@ def pair_similarity(current: DataFrame, rows_per_task: int = 2048) -> DataFrame:
     salt groups on one side (the other side is replicated per salt), so a single
     heavy user never lands in one task, and the pair sums are combined map-side.
     """
-    m = current.select("user_name", "movie_id", F.col("rating").cast("double").alias("r"))
+    # Materialised once: the matrix feeds the user count, the salts, both join sides and the column sums.
+    m = current.select("user_name", "movie_id", F.col("rating").cast("double").alias("r")).checkpoint()
     n_users = m.select("user_name").distinct().count()
     per_user = m.groupBy("user_name").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(rows_per_task)).cast("int").alias("salts")

@@ -442,3 +442,39 @@ def libsvm_export(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_path(spark, "libsvm")
     lines.select("line").write.text(out)
     return lines
+
+
+_CLASS_FEATURE_ROWS = f"""
+SELECT r.point_id, r.feature, r.x, v.class_name FROM ({_FEATURE_ROWS}) r JOIN ({VALID_POINTS_SQL}) v USING (point_id)
+"""
+
+BEST_SPLIT_SQL = f"""
+WITH f AS ({_CLASS_FEATURE_ROWS}),
+t AS (SELECT DISTINCT feature, x AS t FROM f),
+c AS (SELECT t.feature, t.t, f.class_name, count(*) FILTER (WHERE f.x < t.t) AS l,
+             count(*) FILTER (WHERE f.x >= t.t) AS r
+      FROM t JOIN f USING (feature) GROUP BY 1, 2, 3),
+g AS (SELECT feature, t, sum(l) AS nl, sum(r) AS nr,
+             CASE WHEN sum(l) > 0 THEN 1 - sum(l * l) / (sum(l) * sum(l)) ELSE 0 END AS gl,
+             CASE WHEN sum(r) > 0 THEN 1 - sum(r * r) / (sum(r) * sum(r)) ELSE 0 END AS gr
+      FROM c GROUP BY 1, 2)
+SELECT CAST(feature AS INTEGER) AS feature, t AS threshold, (gl * nl + gr * nr) / (nl + nr) AS gini
+FROM g ORDER BY gini, feature, threshold LIMIT 1
+"""
+
+INFORMATION_GAIN_SQL = f"""
+WITH f AS ({_CLASS_FEATURE_ROWS}),
+n AS (SELECT count(*) AS n FROM ({VALID_POINTS_SQL})),
+hs AS (SELECT -sum(p * log2(p)) AS h FROM (SELECT count(*) / (SELECT n FROM n) AS p FROM ({VALID_POINTS_SQL}) GROUP BY class_name)),
+cv AS (SELECT feature, x, class_name, count(*) AS c FROM f GROUP BY 1, 2, 3),
+hv AS (SELECT feature, x, sum(c) AS nv FROM cv GROUP BY 1, 2),
+e AS (SELECT cv.feature, cv.x, hv.nv, -sum(cv.c / hv.nv * log2(cv.c / hv.nv)) AS h
+      FROM cv JOIN hv USING (feature, x) GROUP BY 1, 2, 3),
+g AS (SELECT feature, (SELECT h FROM hs) - sum(nv / (SELECT n FROM n) * h) AS gain,
+             -sum(nv / (SELECT n FROM n) * log2(nv / (SELECT n FROM n))) AS si FROM e GROUP BY feature),
+r AS (SELECT feature, gain, CASE WHEN si > 0 THEN gain / si END AS gain_ratio FROM g),
+pick AS (SELECT feature FROM r WHERE gain >= (SELECT avg(gain) FROM r) AND gain_ratio IS NOT NULL
+         ORDER BY gain_ratio DESC, feature LIMIT 1)
+SELECT CAST(feature AS INTEGER) AS feature, gain, gain_ratio,
+       coalesce(feature = (SELECT feature FROM pick), false) AS chosen FROM r
+"""
