@@ -69,11 +69,16 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     model = _tree().fit(train)
     path = work_path(spark, "tree-reload")
     model.write().save(path)
+    rows_path = work_path(spark, "tree-reload-rows")
+    pts.select("point_id", "vec").write.parquet(rows_path)
     other = spark.newSession()
     reloaded = DecisionTreeClassificationModel.load(path)
     original = model.transform(pts).select("point_id", "prediction")
-    copy = reloaded.transform(other.createDataFrame(pts.select("point_id", "vec").rdd, pts.select("point_id", "vec").schema))
-    return original.join(copy.select("point_id", F.col("prediction").alias("reloaded_prediction")), "point_id")
+    copy = reloaded.transform(other.read.parquet(rows_path)).select("point_id", F.col("prediction").alias("reloaded_prediction"))
+    # Same SparkContext, separate session state: re-read the copy's result in this session.
+    copy_path = work_path(spark, "tree-reload-scored")
+    copy.write.parquet(copy_path)
+    return original.join(spark.read.parquet(copy_path), "point_id")
 
 
 def random_forest_train_eval(spark: SparkSession, data_dir: str) -> DataFrame:
