@@ -180,25 +180,46 @@ def knn_candidates(
     def local_topk(qpdf: pd.DataFrame, tpdf: pd.DataFrame) -> pd.DataFrame:
         if qpdf.empty or tpdf.empty:
             return pd.DataFrame({c: [] for c in schema.names})
-        tx = np.vstack(tpdf["tf"].to_numpy())
+        tx = np.vstack(tpdf["tf"].to_numpy()).astype(float)
         tids = tpdf["tid"].to_numpy()
         order = np.argsort(tids, kind="stable")
         tx, tids, tl = tx[order], tids[order], tpdf["tlabel"].to_numpy()[order]
-        out = []
-        qx_all, qids = np.vstack(qpdf["qf"].to_numpy()), qpdf["qid"].to_numpy()
+        tn = (tx * tx).sum(axis=1)
+        qx_all, qids = np.vstack(qpdf["qf"].to_numpy()).astype(float), qpdf["qid"].to_numpy()
         kk = min(k, len(tids))
-        for s in range(0, len(qids), 256):
-            qx = qx_all[s : s + 256]
-            d2 = ((qx[:, None, :] - tx[None, :, :]) ** 2).sum(axis=2)
-            # Stable sort on distance keeps the smaller key first among equal distances.
-            idx = np.argsort(d2, axis=1, kind="stable")[:, :kk]
-            rows = np.repeat(np.arange(len(qx)), kk)
-            cols = idx.ravel()
-            out.append(pd.DataFrame({
-                "qid": np.repeat(qids[s : s + 256], kk), "tid": tids[cols],
-                "tlabel": tl[cols], "d2": d2[rows, cols],
-            }))
-        return pd.concat(out, ignore_index=True)
+        extra = min(len(tids), kk + 8)
+        out_q, out_t, out_l, out_d = [], [], [], []
+        for s in range(0, len(qids), 1024):
+            qx = qx_all[s : s + 1024]
+            qn = (qx * qx).sum(axis=1)
+            # Candidates by the BLAS form |q|^2 + |t|^2 - 2 q.t, then exact distances on them.
+            approx = qn[:, None] + tn[None, :] - 2.0 * (qx @ tx.T)
+            cand = np.argpartition(approx, extra - 1, axis=1)[:, :extra] if extra < len(tids) else np.tile(np.arange(len(tids)), (len(qx), 1))
+            exact = ((qx[:, None, :] - tx[cand]) ** 2).sum(axis=2)
+            # Rounding of the BLAS form is below this margin, so a row outside the
+            # candidates cannot beat the exact k-th distance unless the margin check fails.
+            margin = 1e-9 * (qn + tn.max() + 1.0)
+            if extra < len(tids):
+                outside = np.partition(approx, extra - 1, axis=1)[:, extra - 1]
+            else:
+                outside = np.full(len(qx), np.inf)
+            for r in range(len(qx)):
+                d, c = exact[r], cand[r]
+                ranked = np.lexsort((tids[c], d))[:kk]
+                if d[ranked[-1]] + margin[r] >= outside[r] - margin[r]:
+                    full = ((tx - qx[r]) ** 2).sum(axis=1)
+                    pick = np.lexsort((tids, full))[:kk]
+                    dist = full[pick]
+                else:
+                    pick, dist = c[ranked], d[ranked]
+                out_q.append(np.full(kk, qids[s + r]))
+                out_t.append(tids[pick])
+                out_l.append(tl[pick])
+                out_d.append(dist)
+        return pd.DataFrame({
+            "qid": np.concatenate(out_q), "tid": np.concatenate(out_t),
+            "tlabel": np.concatenate(out_l), "d2": np.concatenate(out_d),
+        })
 
     cands = q.groupBy("qb", "tb").cogroup(t.groupBy("qb", "tb")).applyInPandas(local_topk, schema)
     from spindle.operators.ordering import top_k_per_group

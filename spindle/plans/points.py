@@ -478,3 +478,16 @@ pick AS (SELECT feature FROM r WHERE gain >= (SELECT avg(gain) FROM r) AND gain_
 SELECT CAST(feature AS INTEGER) AS feature, gain, gain_ratio,
        coalesce(feature = (SELECT feature FROM pick), false) AS chosen FROM r
 """
+
+
+KNN_CLASSIFY_SQL = f"""
+WITH v AS (SELECT *, {unit_hash_sql(42, 'point_id')} AS u FROM ({VALID_POINTS_SQL})),
+tr AS (SELECT * FROM v WHERE u < 0.7), te AS (SELECT * FROM v WHERE u >= 0.7),
+d AS (SELECT te.point_id AS qid, tr.point_id AS tid, tr.class_name AS lab,
+             list_sum(list_transform(range(12), lambda j: (te.features[j + 1] - tr.features[j + 1]) * (te.features[j + 1] - tr.features[j + 1]))) AS d2
+      FROM te, tr),
+r AS (SELECT qid, tid, lab, row_number() OVER (PARTITION BY qid ORDER BY d2, tid) AS rk FROM d QUALIFY rk <= 3),
+votes AS (SELECT qid, lab, count(*) AS n, min(rk) AS best FROM r GROUP BY 1, 2),
+pred AS (SELECT qid, arg_min(lab, (-n, best)) AS prediction FROM votes GROUP BY qid)
+SELECT qid AS point_id, prediction, prediction = te.class_name AS correct FROM pred JOIN te ON te.point_id = pred.qid
+"""
