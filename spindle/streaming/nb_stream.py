@@ -19,7 +19,7 @@ from spindle.streaming.state import commit_batch, latest_state
 
 
 def run_gaussian_stream(
-    spark: SparkSession, source_dir: str, state_dir: str, file_glob: str = "*.parquet", files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, state_dir: str, file_glob: str = "*.parquet", files_per_batch: int = 64
 ) -> DataFrame:
     stream = (
         spark.readStream.schema(POINTS_SCHEMA)

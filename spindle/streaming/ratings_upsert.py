@@ -29,9 +29,13 @@ def run_upsert(
     source_dir: str,
     state_dir: str,
     file_glob: str = "*.parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int = 64,
 ) -> DataFrame:
-    """Process every delivery file available now and return the current table."""
+    """Process every delivery file available now and return the current table.
+
+    Each committed batch rewrites the state, so batches should be large: many
+    delivery files per trigger keep the number of state rewrites small.
+    """
     stream = (
         spark.readStream.schema(RATINGS_SCHEMA)
         .option("pathGlobFilter", file_glob)

@@ -347,9 +347,9 @@ def test_upsert_independent_of_batches_and_replay(spark, tmp_path):
     clean, _ = R.clean_ratings(df)
     want = sorted(tuple(r) for r in R.current_ratings(clean).collect())
     state = str(tmp_path / "state")
-    got = sorted(tuple(r) for r in run_upsert(spark, src, state).collect())
+    got = sorted(tuple(r) for r in run_upsert(spark, src, state, files_per_batch=1).collect())
     assert got == want
-    again = sorted(tuple(r) for r in run_upsert(spark, src, state).collect())
+    again = sorted(tuple(r) for r in run_upsert(spark, src, state, files_per_batch=1).collect())
     assert again == want
 
 
@@ -387,3 +387,22 @@ def test_folds_disjoint_and_cover(spark, small_dir):
     f = points.assign_folds(spark, small_dir)
     assert f.count() == f.select("point_id").distinct().count() == points.valid_points(spark, small_dir).count()
     assert {r[0] for r in f.select("fold").distinct().collect()} <= set(range(5))
+
+
+def test_gaussian_stream_equals_batch_over_many_batches(spark, small_dir, tmp_path):
+    from spindle.plans.points import valid_points
+    from spindle.sources.tables import read_table
+    from spindle.streaming.nb_stream import run_gaussian_stream
+
+    raw = read_table(spark, small_dir, "labeled_points")
+    src = str(tmp_path / "points")
+    raw.repartition(5).write.parquet(src)
+    state = str(tmp_path / "state")
+    streamed = {(r["class_name"], r["feature"]): r for r in run_gaussian_stream(spark, src, state, files_per_batch=1).collect()}
+    again = {(r["class_name"], r["feature"]): r for r in run_gaussian_stream(spark, src, state, files_per_batch=1).collect()}
+    batch = {(r["class_name"], r["feature"]): r for r in L.gaussian_model(L.gaussian_state(valid_points(spark, small_dir))).collect()}
+    assert streamed.keys() == batch.keys() == again.keys()
+    for k in batch:
+        for c in ("prior", "mean", "variance"):
+            assert streamed[k][c] == pytest.approx(batch[k][c], rel=1e-9, abs=1e-12)
+            assert again[k][c] == streamed[k][c]
