@@ -21,7 +21,7 @@ PATTERNS = {
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "card": r"(?<![\d-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-])",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\w+])\+?\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]\d{2,4}){1,4}(?!\w)|\(\d{3}\) ?\d{3}-\d{4}(?!\w)",
+    "phone": r"(?<![\w+])(?=(?:[ ().+-]{0,3}\d){9})\+?\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]\d{2,4}){1,4}(?!\w)|\(\d{3}\) ?\d{3}-\d{4}(?!\w)",
     "name": r"\b(?:Mr|Mrs|Ms|Herr|Frau|Monsieur|Madame|Señor|Señora)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?|(?:Господин|Госпожа|г-н|г-жа) \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
@@ -35,7 +35,14 @@ NAMES = {
 }
 _FEMALE = r"^(?:Mrs|Ms|Frau|Madame|Señora|Госпожа|г-жа)\b"
 _TITLE = r"^\S+ "
-_SECRET_HEAD = r"""^(?i:(?:token|secret|password|passwd|api[_-]?key)\s?[=:]\s?["']?|AKIA|gh[pousr]_)"""
+#: The part of a value that says what it is, such as a country code, and so stays.
+HEADS = {
+    "secret": r"""^(?i:(?:token|secret|password|passwd|api[_-]?key)\s?[=:]\s?["']?|AKIA|gh[pousr]_)""",
+    "phone": r"^\+\d{1,3}(?=[ .(-])",
+    "iban": r"^[A-Z]{2}",
+}
+#: From this attempt on a replacement grows by a character each time, so that every value finds one.
+GROWING_ATTEMPT = 8
 
 
 def kind_of(value: Column) -> Column:
@@ -49,28 +56,31 @@ def kind_of(value: Column) -> Column:
 def _reshaped(value: Column, digest: Column) -> Column:
     """The value with each digit and ASCII letter replaced by one of its class that the digest picks."""
     letters = F.split(value, "")
+    low_letters = F.when(value.rlike("^[0-9a-f]+$"), 6).otherwise(26)  # hexadecimal values stay so
 
     def other(c: Column, i: Column) -> Column:
         # Two hexadecimal digits of the digest for each character; long values use it again, shifted.
         pick = F.conv(F.substring(F.sha2(F.concat(digest, F.floor(i / 32).cast("string")), 256), (i % 32) * 2 + 1, F.lit(2)), 16, 10).cast("int")
 
-        def one_of(alphabet: str) -> Column:
-            return F.substring(F.lit(alphabet), pick % len(alphabet) + 1, F.lit(1))
+        def one_of(alphabet: str, size: Column | int) -> Column:
+            return F.substring(F.lit(alphabet), pick % size + 1, F.lit(1))
 
         return (
-            F.when(c.rlike("[0-9]"), one_of("0123456789")).when(c.rlike("[a-z]"), one_of("abcdefghijklmnopqrstuvwxyz"))
-            .when(c.rlike("[A-Z]"), one_of("ABCDEFGHIJKLMNOPQRSTUVWXYZ")).otherwise(c)
+            F.when(c.rlike("[0-9]"), one_of("0123456789", 10)).when(c.rlike("[a-z]"), one_of("abcdefghijklmnopqrstuvwxyz", low_letters))
+            .when(c.rlike("[A-Z]"), one_of("ABCDEFGHIJKLMNOPQRSTUVWXYZ", 26)).otherwise(c)
         )
 
     return F.array_join(F.transform(letters, other), "")
 
 
-def surrogate(value: Column, kind: Column, key: str, attempt: Column) -> Column:
+def surrogate(value: Column, kind: Column, key: str, attempt: int) -> Column:
     """A replacement of the value's kind and format; each attempt gives another one."""
-    digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, attempt.cast("string"), value), 256)
+    digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, F.lit(str(attempt)), value), 256)
     number = F.conv(F.substring(digest, 1, 12), 16, 10).cast("long")
 
-    head = F.when(kind == "secret", F.regexp_extract(value, _SECRET_HEAD, 0)).otherwise("")
+    head = F.lit("")
+    for k, pattern in HEADS.items():
+        head = F.when(kind == k, F.regexp_extract(value, pattern, 0)).otherwise(head)
     rest = F.substring(value, F.length(head) + 1, F.length(value))
     # Each part of an address stays within 1 to 254; mail goes to a domain that nobody can own.
     ip = F.array_join(F.transform(F.lit([0, 2, 4, 6]), lambda i: (F.conv(F.substring(digest, i * 3 + 1, F.lit(6)), 16, 10).cast("long") % 254 + 1).cast("string")), ".")
@@ -80,10 +90,15 @@ def surrogate(value: Column, kind: Column, key: str, attempt: Column) -> Column:
     name = F.lit(None).cast("string")
     for (gender, letters), (first, last) in NAMES.items():
         pick = [F.element_at(F.lit(n), (F.shiftright(number, s) % len(n) + 1).cast("int")) for n, s in ((first, 0), (last, 16))]
-        # After the first attempts a middle initial makes room for more people than the lists have.
-        initial = F.when(attempt > 2, F.concat(F.substring(F.lit("ABCDEFGHIKLMNOPRSTVW" if letters == "latin" else "АБВГДЕЗИКЛМНОПРСТ"), F.shiftright(number, 32).cast("int") % 16 + 1, F.lit(1)), F.lit(". "))).otherwise("")
-        name = F.when((female == F.lit(gender == "female")) & (script == letters), F.concat(title, pick[0], F.lit(" "), initial, pick[1])).otherwise(name)
-    return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "name", name).otherwise(F.concat(head, _reshaped(rest, digest)))
+        # Each further attempt adds an initial, which makes room for more people than the lists have.
+        alphabet = "ABCDEFGHIKLMNOPR" if letters == "latin" else "АБВГДЕЗИКЛМНОПРС"
+        initials = [
+            F.concat(F.substring(F.lit(alphabet), F.conv(F.substring(digest, 20 + i % 40, 1), 16, 10).cast("int") + 1, F.lit(1)), F.lit(". "))
+            for i in range(attempt)
+        ]
+        name = F.when((female == F.lit(gender == "female")) & (script == letters), F.concat(title, pick[0], F.lit(" "), *initials, pick[1])).otherwise(name)
+    shaped = F.when(kind == "email", email).when(kind == "ip", ip).otherwise(F.concat(head, _reshaped(rest, digest)))
+    return F.when(kind == "name", name).otherwise(F.concat(shaped, F.substring(digest, 1, max(0, attempt - GROWING_ATTEMPT + 1))))
 
 
 def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
@@ -95,7 +110,7 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     real = stored(values.select("value").distinct().withColumn("kind", kind_of(F.col("value"))), "values")
     open_, done, attempt = real, None, 0
     while True:
-        tried = open_.withColumn("replacement", surrogate(F.col("value"), F.col("kind"), key, F.lit(attempt)))
+        tried = open_.withColumn("replacement", surrogate(F.col("value"), F.col("kind"), key, attempt))
         free = tried.join(real.select(F.col("value").alias("replacement")), "replacement", "left_anti")
         if done is not None:
             free = free.join(done.select("replacement"), "replacement", "left_anti")
