@@ -121,10 +121,9 @@ def _sparse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = [ngram_counts(t) for t in batch["text"]]
         has = [c is not None for c in counts]
         held = [np.flatnonzero(c).astype(np.int32) for c in counts if c is not None]
-        yield pd.DataFrame({
-            "lang": batch["lang"][has].to_numpy(), "pick": batch["pick"][has].to_numpy(), "buckets": held,
-            "counts": [c[b].astype(np.int32) for c, b in zip((c for c in counts if c is not None), held, strict=True)],
-        })
+        sizes = [c[b].astype(np.int32) for c, b in zip((c for c in counts if c is not None), held, strict=True)]
+        if held:
+            yield pd.DataFrame({"lang": batch["lang"][has].to_numpy(), "pick": batch["pick"][has].to_numpy(), "buckets": held, "counts": sizes})
 
 
 def fit_language_model(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel | None:
