@@ -33,14 +33,17 @@ def shingle_hashes(word_list: Column, size: int = SHINGLE_WORDS) -> Column:
     ))
 
 
-def simhash_of_words(rows: DataFrame, keys: list[str], word_list: str, name: str) -> DataFrame:
-    """One row per key with the 64-bit SimHash of its words, each counted as often as it occurs."""
-    hashed = rows.select(*keys, F.explode(F.transform(word_list, lambda w: F.xxhash64(w))).alias("h"))
-    votes = hashed.groupBy(*keys).agg(*[F.sum(F.shiftrightunsigned("h", b).bitwiseAND(1) * 2 - 1).alias(f"b{b}") for b in range(64)])
-    bits = [F.when(F.col(f"b{b}") > 0, F.shiftleft(F.lit(1).cast("long"), b)).otherwise(F.lit(0).cast("long")) for b in range(64)]
-    while len(bits) > 1:
-        bits = [a.bitwiseOR(b) for a, b in zip(bits[::2], bits[1::2], strict=True)]
-    return votes.select(*keys, bits[0].alias(name))
+def simhash_of_words(word_list: Column) -> Column:
+    """64-bit SimHash of a list of words, each counted as often as it occurs."""
+
+    def vote(hashes: Column) -> Column:
+        def with_bit(b: Column) -> Column:
+            ones = F.aggregate(hashes, F.lit(0), lambda n, h: n + F.call_function("shiftrightunsigned", h, b).bitwiseAND(1).cast("int"))
+            return F.when(2 * ones > F.size(hashes), F.call_function("shiftleft", F.lit(1).cast("long"), b)).otherwise(F.lit(0).cast("long"))
+
+        return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), lambda bits, b: bits.bitwiseOR(with_bit(b)))
+
+    return let(F.transform(word_list, lambda w: F.xxhash64(w)), vote)
 
 
 def _blocks(print_: Column, flips: int) -> Column:
@@ -87,8 +90,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     windows = stored(windows.withColumn("window", F.xxhash64("words")), "windows")
     distinct = windows.groupBy("window").agg(F.first("words").alias("words"))
 
-    prints = simhash_of_words(distinct, ["window"], "words", "print")
-    item_prints = simhash_of_words(item_words, ["item_id"], "words", "item_print")
+    prints = distinct.select("window", simhash_of_words(F.col("words")).alias("print"))
+    item_prints = item_words.select("item_id", simhash_of_words(F.col("words")).alias("item_print"))
     index = stored(item_prints.select("item_id", "item_print", F.explode(_blocks(F.col("item_print"), RADIUS // BLOCKS)).alias("b")).select("item_id", "item_print", "b.*"), "blocks")
     probes = prints.select("window", "print", F.explode(_blocks(F.col("print"), 0)).alias("b")).select("window", "print", "b.*")
     near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
