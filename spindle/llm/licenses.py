@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spindle.llm.common import documents, let, lower_ascii, stored, words
+from spindle.llm.common import documents, let, lower_ascii, small, stored, words
 
 #: Words are runs of a-z, 0-9 and characters beyond ASCII, after lower-casing A-Z.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -165,9 +165,9 @@ def scan(docs: DataFrame) -> DataFrame:
     phrases = hits.select("row_key", F.concat(*places).alias("at"), base_labels.alias("base"))
     spaced = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
     ruled = detections(hits.select("row_key", spaced.alias("spaced"))).groupBy("row_key").agg(F.collect_set("label").alias("found"), F.max("sure").alias("sure"))
-    notices = phrases.join(ruled, "row_key", "left").filter("size(at) > 0 or sure is not null")
+    notices = stored(phrases.join(ruled, "row_key", "left").filter("size(at) > 0 or sure is not null"), "notices")
 
-    joined = base.drop("words").join(notices, "row_key", "left")
+    joined = base.drop("words").join(small(notices), "row_key", "left")
     none = F.array().cast("array<string>")
     own, more = F.coalesce("base", none), F.coalesce("found", none)
     return joined.select(
