@@ -86,7 +86,7 @@ def descent(
             t_done = t
             converged = np.linalg.norm(new - w) < tol * max(np.linalg.norm(new), 1.0)
             w = new
-            if converged or not np.all(np.isfinite(w)):
+            if converged:
                 break
     data.unpersist()
     return w, t_done
@@ -408,7 +408,7 @@ def kernel_gradient(df: DataFrame, landmarks, proj, gamma, b, w, epsilon: float,
     m = len(w)
 
     def partial(batches):
-        acc = np.zeros(m + 3)
+        acc = np.zeros(m + 4)
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -421,10 +421,28 @@ def kernel_gradient(df: DataFrame, landmarks, proj, gamma, b, w, epsilon: float,
             acc[m] += s.sum()
             acc[m + 1] += (s != 0).sum()
             acc[m + 2] += len(y)
-        yield pd.DataFrame({"k": np.arange(m + 3, dtype=np.int32), "v": acc})
+            acc[m + 3] += np.maximum(np.abs(r) - epsilon, 0.0).sum()
+        yield pd.DataFrame({"k": np.arange(m + 4, dtype=np.int32), "v": acc})
 
-    rows = df.select(col, response).mapInPandas(partial, "k int, v double").collect()
-    acc = np.zeros(m + 3)
+    rows = df.select(col, response).mapInPandas(partial, "k int, v double").groupBy("k").agg(F.sum("v").alias("v")).collect()
+    acc = np.zeros(m + 4)
     for r in rows:
         acc[r["k"]] += r["v"]
-    return acc[:m], acc[m], acc[m + 1], acc[m + 2]
+    return acc[:m], acc[m], acc[m + 1], acc[m + 2], acc[m + 3]
+
+
+def kernel_tube_descent(train, landmarks, proj, gamma, b, w, epsilon, response, c, iterations):
+    """Subgradient steps on ``|w|^2 / (2 c n)`` plus the mean tube loss, from a start that is never made worse.
+
+    Returns the best intercept and weights, the rows outside their tube, the row count and every step's objective.
+    """
+    best, objectives = None, []
+    for t in range(1, iterations + 2):
+        g, gb, outside, n, loss = kernel_gradient(train, landmarks, proj, gamma, b, w, epsilon, response)
+        lam = 1.0 / (c * n)
+        objectives.append(lam / 2 * float(w @ w) + loss / n)
+        if best is None or objectives[-1] < best[0]:
+            best = (objectives[-1], b, w, outside, n)
+        eta = 1.0 / math.sqrt(t)
+        w, b = w - eta * (lam * w + g / n), b - eta * gb / n
+    return *best[1:], objectives

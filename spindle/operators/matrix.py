@@ -8,6 +8,7 @@ covariance matrix in one distributed aggregate and solve only that on the driver
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,12 +116,27 @@ def pca(df: DataFrame, width: int = WIDTH, col: str = "features") -> tuple[np.nd
 
 
 def svd(df: DataFrame, k: int, width: int = WIDTH, col: str = "features", rcond: float = 1e-9):
-    """Top-k singular values and right vectors of the uncentred matrix via ``A^T A``."""
-    _, _, gram = moments(df, width, col)
-    vals, vecs = np.linalg.eigh(gram)
-    order = np.argsort(vals)[::-1]
-    s = np.sqrt(np.clip(vals[order], 0.0, None))
-    v = orient(vecs[:, order])
+    """Top-k singular values and right vectors of the uncentred matrix.
+
+    Each partition is reduced to the triangle of its QR factorisation, and triangles are stacked and
+    reduced again, which keeps full precision where ``A^T A`` would lose half of the digits.
+    """
+
+    def triangle(x: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({"r": list(np.linalg.qr(x, mode="r"))})
+
+    def reduce_rows(batches):
+        kept = np.zeros((0, width))
+        for batch in batches:
+            if len(batch):
+                kept = np.linalg.qr(np.vstack([kept, *batch[col]]), mode="r")
+        if len(kept):
+            yield pd.DataFrame({"r": list(kept)})
+
+    triangles = df.select(col).mapInPandas(reduce_rows, "r array<double>").withColumn("g", F.spark_partition_id() % 64)
+    rows = triangles.groupBy("g").applyInPandas(lambda x: triangle(np.vstack(x["r"].to_list())), "r array<double>").collect()
+    _, s, vt = np.linalg.svd(np.vstack([np.zeros((width, width)), *[r["r"] for r in rows]]), full_matrices=False)
+    v = orient(vt.T)
     keep = [i for i in range(min(k, width)) if s[0] > 0 and s[i] >= rcond * s[0]]
     return s[keep], v[:, keep]
 

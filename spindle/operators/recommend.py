@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindle.operators.ordering import global_index
+from spindle.session import checkpointed
 
 SENTINEL, SENTINEL_VALUE = -1, 3.0
 INT_MAX = 2147483647
@@ -113,7 +114,10 @@ def fit_als(
     seed: int = 42,
 ) -> ALSModel:
     """Alternating least squares on ``user_index, movie_id, rating``."""
+    blocks = max(10, ratings.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         rank=rank,
         maxIter=iterations,
         regParam=reg,
@@ -165,7 +169,7 @@ def pair_similarity(current: DataFrame, rows_per_task: int = 2048) -> DataFrame:
     heavy user never lands in one task, and the pair sums are combined map-side.
     """
     # Materialised once: the matrix feeds the user count, the salts, both join sides and the column sums.
-    m = current.select("user_name", "movie_id", F.col("rating").cast("double").alias("r")).checkpoint()
+    m = checkpointed(current.select("user_name", "movie_id", F.col("rating").cast("double").alias("r")))
     n_users = m.select("user_name").distinct().count()
     per_user = m.groupBy("user_name").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(rows_per_task)).cast("int").alias("salts")

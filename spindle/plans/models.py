@@ -27,7 +27,7 @@ from spindle.operators import prep
 from spindle.operators.ordering import prefix_sums
 from spindle.operators.prep import WIDTH
 from spindle.plans.points import valid_points
-from spindle.session import work_path
+from spindle.session import checkpointed, table_source, work_path
 from spindle.sources.sinks import tuple_line, write_lines
 
 
@@ -72,7 +72,7 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     rows_path = work_path(spark, "tree-reload-rows")
     pts.select("point_id", "vec").write.parquet(rows_path)
     other = spark.newSession()
-    reloaded = DecisionTreeClassificationModel.load(path)
+    reloaded = DecisionTreeClassificationModel.read().session(other).load(path)
     original = model.transform(pts).select("point_id", "prediction")
     copy = reloaded.transform(other.read.parquet(rows_path)).select("point_id", F.col("prediction").alias("reloaded_prediction"))
     # Same SparkContext, separate session state: re-read the copy's result in this session.
@@ -170,7 +170,7 @@ def regression_tree_two_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categorical indexing (at most 4 values) then a depth-5 regression tree; reloaded-model RMSE."""
     train, test = _split(_vectors(spark, data_dir), 0.7, 42)
     pipe = Pipeline(stages=[
-        VectorIndexer(inputCol="vec", outputCol="indexed", maxCategories=4),
+        VectorIndexer(inputCol="vec", outputCol="indexed", maxCategories=4, handleInvalid="keep"),
         DecisionTreeRegressor(featuresCol="indexed", labelCol="target", maxDepth=5, seed=42),
     ])
     model = pipe.fit(train)
@@ -233,11 +233,14 @@ def nb_gaussian_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.gaussian_model(L.gaussian_state(valid_points(spark, data_dir)))
 
 
-def nb_gaussian_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same model trained batch by batch from a stream of the observations."""
+def nb_gaussian_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The same model trained batch by batch from a stream of the observations.
+
+    With the ``state_dir`` of an earlier call the stream goes on where that one stopped.
+    """
     from spindle.streaming.nb_stream import run_gaussian_stream
 
-    return run_gaussian_stream(spark, data_dir, work_path(spark, "nb-stream"), "labeled_points.parquet")
+    return run_gaussian_stream(spark, table_source(data_dir, "labeled_points"), state_dir or work_path(spark, "nb-stream"))
 
 
 def logistic_regularized(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
@@ -270,10 +273,10 @@ def regularization_path(spark: SparkSession, data_dir: str, steps: int = 50) ->
     """L1 logistic coefficients for 50 C values over three decades from the smallest useful C."""
     pts = L.with_vector(prep.standardize(valid_points(spark, data_dir))).cache()
     n = pts.count()
-    s = 2 * F.col("y") - 1
-    dots = pts.agg(*[F.sum(s * F.col("features")[j]) for j in range(WIDTH)], F.sum(s)).first()
-    den = max(abs(float(v)) for v in dots)
-    c_min = 0.5 / den
+    # Below this C the intercept alone is the optimum.
+    rest = F.col("y") - float(pts.agg(F.avg("y")).first()[0])
+    dots = pts.agg(*[F.sum(rest * F.col("features")[j]) for j in range(WIDTH)]).first()
+    c_min = 1.0 / max(abs(float(v)) for v in dots)
     rows = []
     for step, c in enumerate(c_min * np.logspace(0, 3, steps)):
         lr = LogisticRegression(featuresCol="vec", labelCol="y", regParam=1.0 / (c * n), elasticNetParam=1.0,
@@ -332,7 +335,7 @@ def adaboost_regressor(spark: SparkSession, data_dir: str, rounds: int = 5, max_
     """AdaBoost.R2 (linear loss) of weighted regression trees; weighted-median ensemble RMSE per round."""
     data = _vectors(spark, data_dir).select("point_id", "vec", "target")
     n = data.count()
-    data = data.withColumn("w", F.lit(1.0 / n)).checkpoint()
+    data = checkpointed(data.withColumn("w", F.lit(1.0 / n)))
     models, betas, rows = [], [], []
     for r in range(rounds):
         tree = DecisionTreeRegressor(featuresCol="vec", labelCol="target", weightCol="w", maxDepth=max_depth, seed=42 + r).fit(data)
@@ -353,7 +356,7 @@ def adaboost_regressor(spark: SparkSession, data_dir: str, rounds: int = 5, max_
         rows.append((r, float(e), float(beta)))
         upd = scored.withColumn("w", F.col("w") * F.pow(F.lit(beta), 1 - F.col("loss")))
         total = upd.agg(F.sum("w")).first()[0]
-        data = upd.select("point_id", "vec", "target", (F.col("w") / F.lit(total)).alias("w")).checkpoint()
+        data = checkpointed(upd.select("point_id", "vec", "target", (F.col("w") / F.lit(total)).alias("w")))
     scored = data
     for i, m in enumerate(models):
         scored = m.copy().setPredictionCol(f"p{i}").transform(scored)
@@ -395,13 +398,7 @@ def kernel_svr(spark: SparkSession, data_dir: str, c: float = 10.0, gamma: float
     train = train.cache()
     # Warm start from the ridge solution on the same features, then descend on the tube loss.
     b, w = L.ridge_solve(L.kernel_stats(train, lm, proj, gamma, "target"), 1.0 / c)
-    lam = 1.0 / c
-    for t in range(1, iterations + 1):
-        g, gb, _, n = L.kernel_gradient(train, lm, proj, gamma, b, w, epsilon, "target")
-        eta = 1.0 / math.sqrt(t)
-        w = w - eta * (lam * w + g / n)
-        b = b - eta * gb / n
-    _, _, outside, n = L.kernel_gradient(train, lm, proj, gamma, b, w, epsilon, "target")
+    b, w, outside, n, _ = L.kernel_tube_descent(train, lm, proj, gamma, b, w, epsilon, "target", c, iterations)
     p = L.kernel_predict(test, lm, proj, gamma, b, w, "point_id", extra=["target"])
     mse = float(p.agg(F.avg((F.col("prediction") - F.col("target")) ** 2)).first()[0])
     return spark.createDataFrame([(int(n), float(outside / n), mse)], "n_train bigint, support_ratio double, test_mse double")

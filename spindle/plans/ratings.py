@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 
 from spindle.operators import recommend as R
 from spindle.operators.ordering import rank_within
-from spindle.session import work_path
+from spindle.session import checkpointed, table_source, work_path
 from spindle.sources.sinks import tuple_line, write_and_reload, write_lines
 from spindle.sources.tables import read_table
 from spindle.streaming.ratings_upsert import run_upsert
@@ -110,9 +110,12 @@ def ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_reload(spark, clean, f"{out}/clean")
 
 
-def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge deliveries as a stream into the current-ratings table (latest rating per pair)."""
-    return run_upsert(spark, data_dir, work_path(spark, "current-ratings"), "movie_ratings.parquet")
+def ratings_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge deliveries as a stream into the current-ratings table (latest rating per pair).
+
+    With the ``state_dir`` of an earlier call the stream goes on where that one stopped.
+    """
+    return run_upsert(spark, table_source(data_dir, "movie_ratings"), state_dir or work_path(spark, "current-ratings"))
 
 
 def catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +203,7 @@ def als_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training MSE of 6 explicit and 12 implicit ALS settings (10 iterations each)."""
     clean = _clean(spark, data_dir)
     dictionary = R.user_dictionary(clean)
-    encoded = R.encode_users(clean, dictionary).select("user_index", "movie_id", "rating").checkpoint()
+    encoded = checkpointed(R.encode_users(clean, dictionary).select("user_index", "movie_id", "rating"))
     rows = []
     for implicit, alphas in ((False, [None]), (True, [1.0, 40.0])):
         for rank in (10, 50):

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[int, str] = {}
 
@@ -44,6 +44,17 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/spindle/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Cut a table's lineage in the shared checkpoint folder, whether or not the session has set one."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of one Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def table_source(data_dir: str, name: str) -> str:
+    """The same table as a pattern, which a file stream accepts for one file and for a folder of part files."""
+    return os.path.join(data_dir, f"{name}.parque[t]")
