@@ -142,7 +142,7 @@ def recommendations(model: ALSModel, n: int = 5, users: DataFrame | None = None)
 
 def recommendation_report(recs: DataFrame, dictionary: DataFrame, catalog: DataFrame) -> DataFrame:
     """One ``id:title,...`` string per user name in descending score order."""
-    titled = recs.join(F.broadcast(catalog), "movie_id", "left").withColumn(
+    titled = recs.join(catalog, "movie_id", "left").withColumn(
         "entry", F.concat(F.col("movie_id").cast("string"), F.lit(":"), F.coalesce("title", F.lit("")))
     )
     per_user = titled.groupBy("user_index").agg(

@@ -461,21 +461,20 @@ def cross_validate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 
 def learning_curve(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Held-out MSE of least squares trained on growing shares of folds 1..9 (fold 0 is the test set)."""
+    """Held-out MSE of least squares trained on growing random shares of folds 1..9 (fold 0 is the test set)."""
+    fractions = [step / 10.0 for step in range(1, 11)]
     pts = prep.folds(valid_points(spark, data_dir), k, 42)
-    stats = L.ols_stats(pts, "fold")
-    test = stats.get(0)
+    # A second hash draws the shares; a row's part is the number of fractions that leave it out.
+    share = unit_hash(43, "point_id")
+    part = vsum([(share >= f).cast("int") for f in fractions])
+    stats = L.ols_stats(pts.withColumn("part", F.when(F.col("fold") == 0, -1).otherwise(part)), "part")
+    test = stats.get(-1)
     rows = []
-    for step in range(1, 11):
-        frac = step / 10.0
-        # Rows of folds 1..9 with u below frac are exactly the folds 1..step-1.
-        parts = [stats[g] for g in stats if g is not None and 1 <= g < step]
-        if not parts or test is None:
-            rows.append((frac, 0, None))
-            continue
-        s = L.add_stats(parts)
-        fit = L.ols_solve(s)
-        rows.append((frac, int(s["n"]), L.sse_from_stats(test, *fit) / test["n"]))
+    for step, fraction in enumerate(fractions):
+        parts = [stats[g] for g in stats if 0 <= g <= step]
+        s = L.add_stats(parts) if parts else None
+        mse = L.sse_from_stats(test, *L.ols_solve(s)) / test["n"] if s and test else None
+        rows.append((fraction, int(s["n"]) if s else 0, mse))
     return spark.createDataFrame(rows, "fraction double, n_train bigint, test_mse double")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from spindle.operators import recommend as R
-from spindle.operators.ordering import rank_within
+from spindle.operators.ordering import rank_within, top_k_per_group
 from spindle.session import checkpointed, table_source, work_path
 from spindle.sources.sinks import tuple_line, write_and_reload, write_lines
 from spindle.sources.tables import read_table
@@ -246,9 +246,11 @@ def history_vs_recommended(spark: SparkSession, data_dir: str, users: list[str]
         .select("user_name", F.lit("seen").alias("kind"), "movie_id", "title")
     )
     targets = dictionary.join(chosen, "user_name", "left_semi")
-    recs = R.recommendations(model, 5, targets.select("user_index"))
+    # Movies without a title give way to the next ones, so ask for as many more as there are.
+    untitled = model.itemFactors.join(catalog, F.col("id") == F.col("movie_id"), "left_anti").count()
+    recs = R.recommendations(model, 5 + untitled, targets.select("user_index")).join(catalog, "movie_id")
     recommended = (
-        recs.join(catalog, "movie_id")
+        top_k_per_group(recs, ["user_index"], ["rank"], 5)
         .join(dictionary, "user_index")
         .select("user_name", F.lit("recommended").alias("kind"), "movie_id", "title")
     )

@@ -1,5 +1,6 @@
 """Tables stored as folders, resumed streams, sessions without a checkpoint folder, and exact fits."""
 
+import hashlib
 import os
 import subprocess
 import sys
@@ -76,3 +77,18 @@ def test_tube_descent_never_ends_above_its_start(spark, small_dir):
     b, w, _, n, objectives = L.kernel_tube_descent(train, landmarks, proj, 0.1, b, w, 0.1, "target", 10.0, 8)
     loss = L.kernel_gradient(train, landmarks, proj, 0.1, b, w, 0.1, "target")[4]
     assert float(w @ w) / (20 * n) + loss / n == pytest.approx(min(objectives)) and min(objectives) <= objectives[0]
+
+
+def test_learning_curve_equals_least_squares_on_each_share(spark, small_dir):
+    points = models.valid_points(spark, small_dir).toPandas()
+    fold = points["point_id"].map(lambda i: int(int(hashlib.md5(f"42:{i}".encode()).hexdigest()[:8], 16) / 2**32 * 10))
+    share = points["point_id"].map(lambda i: int(hashlib.md5(f"43:{i}".encode()).hexdigest()[:8], 16) / 2**32)
+    x = np.column_stack([np.vstack(points["features"]), np.ones(len(points))])
+    y = points["target"].to_numpy()
+    for r in models.learning_curve(spark, small_dir).collect():
+        train = ((fold > 0) & (share < r.fraction)).to_numpy()
+        assert r.n_train == train.sum()
+        if r.n_train > 30:
+            beta = np.linalg.lstsq(x[train], y[train], rcond=None)[0]
+            test = (fold == 0).to_numpy()
+            assert r.test_mse == pytest.approx(np.mean((x[test] @ beta - y[test]) ** 2), rel=1e-6)
