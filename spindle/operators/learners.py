@@ -11,6 +11,8 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,72 +28,87 @@ def with_vector(df: DataFrame, col: str = "features", out: str = "vec") -> DataF
 
 # ---------------------------------------------------------------- gradient descent
 
-def _margin(w: np.ndarray, col: str = "features"):
-    return vsum([F.col(col)[j] * F.lit(float(w[j])) for j in range(len(w))])
+def _row_blocks(df: DataFrame, col: str, response: str, fold: str | None) -> DataFrame:
+    """Rows packed once per Arrow batch as binary float blocks, so that each pass only multiplies matrices."""
 
+    def pack(batches):
+        for batch in batches:
+            if batch.num_rows:
+                x, r, f = (batch.column(0).flatten(), batch.column(1), batch.column(2))
+                blocks = [np.ascontiguousarray(c.to_numpy(zero_copy_only=False), dtype=float).tobytes() for c in (x, r, f)]
+                yield pa.RecordBatch.from_arrays([pa.array([v], pa.binary()) for v in blocks], ["x", "r", "f"])
 
-def _gradient_pass(data: DataFrame, w: np.ndarray, loss: str, col: str) -> tuple[np.ndarray, float]:
-    """Summed row gradients of one loss at ``w``, computed per partition with NumPy."""
-    d = len(w)
+    part = F.lit(-1.0) if fold is None else F.col(fold).cast("double")
+    rows = df.select(F.col(col).alias("x"), F.col(response).cast("double").alias("r"), part.alias("f"))
+    return rows.mapInArrow(pack, "x binary, r binary, f binary")
 
-    def partial(batches):
-        acc = np.zeros(d + 1)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.vstack(pdf[col].to_numpy())
-            y = pdf["_r"].to_numpy(dtype=float)
-            m = x @ w
-            if loss == "squared":
-                coef = m - y
-            elif loss == "logistic":
-                coef = 1.0 / (1.0 + np.exp(-m)) - y
-            else:
-                s = 2.0 * y - 1.0
-                coef = np.where(s * m < 1.0, -s, 0.0)
-            acc[:d] += coef @ x
-            acc[d] += len(y)
-        yield pd.DataFrame({"k": np.arange(d + 1, dtype=np.int32), "v": acc})
-
-    # One (d + 1)-vector per partition reaches the driver; no shuffle stage per iteration.
-    rows = data.mapInPandas(partial, "k int, v double").collect()
-    acc = np.zeros(d + 1)
-    for r in rows:
-        acc[r["k"]] += r["v"]
-    return acc[:d], acc[d]
 
+def _gradient_pass(blocks: DataFrame, w: np.ndarray, held_out: np.ndarray, loss: str) -> tuple[np.ndarray, np.ndarray]:
+    """Summed row gradients at each weight vector (a row of ``w``) over the rows outside its held-out fold."""
+    m, d = w.shape
 
-def descent(
-    df: DataFrame, loss: str, iterations: int, step: float = 1.0, reg: float = 0.0,
-    response: str = "y", width: int = WIDTH, tol: float = 0.001, col: str = "features",
+    def partial(batches):
+        acc = np.zeros((m, d + 1))
+        for batch in batches:
+            for x, r, f in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                x, y, f = np.frombuffer(x).reshape(-1, d), np.frombuffer(r)[:, None], np.frombuffer(f)[:, None]
+                margin = x @ w.T
+                if loss == "squared":
+                    coef = margin - y
+                elif loss == "logistic":
+                    coef = 1.0 / (1.0 + np.exp(-margin)) - y
+                else:
+                    sign = 2.0 * y - 1.0
+                    coef = np.where(sign * margin < 1.0, -sign, 0.0)
+                used = f != held_out
+                acc[:, :d] += np.where(used, coef, 0.0).T @ x
+                acc[:, d] += used.sum(axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(acc.size, dtype=np.int32)), pa.array(acc.ravel())], ["k", "v"])
+
+    acc = np.zeros(m * (d + 1))
+    for k, v in blocks.mapInArrow(partial, "k int, v double").groupBy("k").agg(F.sum("v")).collect():
+        acc[k] = v
+    acc = acc.reshape(m, d + 1)
+    return acc[:, :d], acc[:, d]
+
+
+def fold_descent(
+    df: DataFrame, loss: str, iterations: int, step: float = 1.0, reg: float = 0.0, response: str = "y",
+    width: int = WIDTH, tol: float = 0.001, col: str = "features", fold: str | None = None, held_out: tuple[int, ...] = (0,),
 ) -> tuple[np.ndarray, int]:
-    """Full-batch (sub)gradient descent without intercept, starting at zero.
+    """Full-batch (sub)gradient descent without intercept from zero, one weight vector per held-out fold.
 
-    ``w <- w (1 - eta reg) - eta mean(g)`` with ``eta = step / sqrt(t)``; stops when
-    ``|dw| < tol * max(|w|, 1)``.  Losses: ``squared``, ``logistic``, ``hinge``.
-    Each iteration is one pass over the persisted rows; the weights travel in the
-    task closure, so no plan is recompiled between iterations.
+    ``w <- w (1 - eta reg) - eta mean(g)`` with ``eta = step / sqrt(t)``; a vector rests once
+    ``|dw| < tol * max(|w|, 1)``.  Losses: ``squared``, ``logistic``, ``hinge``.  All folds share one pass over the
+    persisted rows per iteration; the weights travel in the task closure, so no plan is recompiled.
     """
     if loss not in ("squared", "logistic", "hinge"):
         raise ValueError(loss)
-    data = df.select(col, F.col(response).cast("double").alias("_r")).persist()
-    w = np.zeros(width)
-    t_done = 0
+    blocks = _row_blocks(df, col, response, fold).persist()
+    folds = np.array(held_out, dtype=float)
+    w, moving, t_done = np.zeros((len(folds), width)), np.ones(len(folds), dtype=bool), 0
     with np.errstate(over="ignore", invalid="ignore"):
         for t in range(1, iterations + 1):
-            g_sum, n = _gradient_pass(data, w, loss, col)
-            g = g_sum / max(n, 1.0)
+            g_sum, n = _gradient_pass(blocks, w[moving], folds[moving], loss)
             eta = step / math.sqrt(t)
-            new = w * (1.0 - eta * reg) - eta * g
+            new = w[moving] * (1.0 - eta * reg) - eta * g_sum / np.maximum(n, 1.0)[:, None]
+            size = np.maximum(np.linalg.norm(new, axis=1), 1.0)
+            converged = np.linalg.norm(new - w[moving], axis=1) < tol * size
+            w[moving] = new
+            moving[np.flatnonzero(moving)[converged]] = False
             t_done = t
-            converged = np.linalg.norm(new - w) < tol * max(np.linalg.norm(new), 1.0)
-            w = new
-            if converged:
+            if not moving.any():
                 break
-    data.unpersist()
+    blocks.unpersist()
     return w, t_done
 
 
+def descent(df: DataFrame, loss: str, iterations: int, step: float = 1.0, reg: float = 0.0, **options) -> tuple[np.ndarray, int]:
+    """One weight vector fitted to all rows by the descent of ``fold_descent``."""
+    w, t = fold_descent(df, loss, iterations, step, reg, **options)
+    return w[0], t
+
+
 # ---------------------------------------------------------------- least squares
 
 def ols_stats(df: DataFrame, group: str | None = None, response: str = "target", width: int = WIDTH, col: str = "features") -> dict:
@@ -248,6 +265,25 @@ def nearest_centre(centres: list[np.ndarray], col: str = "features", width: int
     return best_i, best_d
 
 
+def first_distinct_vectors(df: DataFrame, k: int, key: str = "point_id", col: str = "features") -> list[np.ndarray]:
+    """The first k different vectors in ascending order of the key (fewer if fewer exist), one small pass each."""
+    found: list[np.ndarray] = []
+    rest = df
+    while len(found) < k:
+        first = rest.agg(F.min_by(col, key)).first()[0]
+        if first is None:
+            break
+        found.append(np.array(first, dtype=float))
+        rest = rest.filter(F.col(col) != F.array(*[F.lit(float(v)) for v in first]))
+    return found
+
+
+def parallel_seeds(df: DataFrame, k: int, seed: int = 42, col: str = "features") -> list[np.ndarray]:
+    """Start centres by k-means|| seeding: Spark's k-means stopped before its first iteration."""
+    start = KMeans(featuresCol="vec", k=k, initMode="k-means||", maxIter=0, seed=seed)
+    return [np.asarray(c) for c in start.fit(with_vector(df, col)).clusterCenters()]
+
+
 def kmeans(df: DataFrame, init: list[np.ndarray], max_iter: int = 20, tol: float = 1e-4, width: int = WIDTH, col: str = "features"):
     """Lloyd iterations from given centres; one grouped aggregate per iteration."""
     data = df.select(col).persist()
@@ -320,6 +356,38 @@ def gaussian_model(state: DataFrame) -> DataFrame:
     )
 
 
+def gaussian_fold_log_odds(df: DataFrame, fold: str = "fold", width: int = WIDTH, col: str = "features"):
+    """Log odds of ``y`` = 1 by a Gaussian naive Bayes fitted on all folds but the row's own.
+
+    One aggregate gives count, mean and squared deviations per fold and class; a fold's model merges the others'.
+    """
+    x = [F.col(col)[j] for j in range(width)]
+    rows = df.groupBy(fold, "y").agg(F.count(F.lit(1)), *[F.avg(v) for v in x], *[F.var_pop(v) for v in x]).collect()
+
+    def merged(parts):
+        n, mean, var = (np.array([r[2] for r in parts], dtype=float)[:, None],
+                        np.array([r[3 : 3 + width] for r in parts]), np.array([r[3 + width :] for r in parts]))
+        centre = (n * mean).sum(axis=0) / n.sum()
+        return n.sum(), centre, (n * (var + (mean - centre) ** 2)).sum(axis=0) / n.sum()
+
+    odds = F.lit(None).cast("double")
+    for held in sorted({r[0] for r in rows}):
+        train = [r for r in rows if r[0] != held]
+        classes = [[r for r in train if r[1] == y] for y in (1.0, 0.0)]
+        if not all(classes):
+            value = F.lit(math.inf if classes[0] else -math.inf)
+        else:
+            floor = max(1e-9 * merged(train)[2].max(), 1e-300)
+            value = F.lit(0.0)
+            for part, sign in zip(classes, (1.0, -1.0)):
+                n, mean, var = merged(part)
+                var = var + floor
+                value = value + sign * float(math.log(n) - 0.5 * np.log(var).sum())
+                value = value - sign * vsum([(x[j] - float(mean[j])) * (x[j] - float(mean[j])) / float(2 * var[j]) for j in range(width)])
+        odds = F.when(F.col(fold) == held, value).otherwise(odds)
+    return odds
+
+
 # ---------------------------------------------------------------- weighted median
 
 def weighted_median(preds: list, weights: list[float]):

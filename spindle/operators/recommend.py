@@ -9,11 +9,13 @@ deliveries batch by batch gives the same table as one pass over everything.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindle.operators.ordering import global_index
+from spindle.operators.ordering import global_index, top_k_per_group
 from spindle.session import checkpointed
 
 SENTINEL, SENTINEL_VALUE = -1, 3.0
@@ -140,6 +142,42 @@ def recommendations(model: ALSModel, n: int = 5, users: DataFrame | None = None)
     ).select("user_index", "rank", F.col("rec.movie_id").alias("movie_id"), F.col("rec.rating").alias("score"))
 
 
+def recommend_unseen(model: ALSModel, seen: DataFrame, n: int = 5) -> DataFrame:
+    """Top-n movies per user outside ``seen``, as rows ``user_index, position, movie_id, score``.
+
+    ``seen`` holds distinct ``user_index, movie_id``.  A user with s seen movies has n unseen ones among the best
+    s + n, so users are asked in tiers of similar s; rows asked for stay in proportion to the ratings.
+    """
+    tiered = checkpointed(
+        seen.groupBy("user_index").agg(F.ceil(F.log(4.0, F.count(F.lit(1)) + n)).cast("int").alias("tier"))
+    )
+    parts = [
+        recommendations(model, 4**tier, tiered.filter(F.col("tier") == tier).select("user_index"))
+        for (tier,) in sorted(tiered.select("tier").distinct().collect())
+    ]
+    if not parts:
+        return seen.sparkSession.createDataFrame([], "user_index int, position int, movie_id int, score float")
+    unseen = reduce(DataFrame.unionByName, parts).join(seen, ["user_index", "movie_id"], "left_anti")
+    best = top_k_per_group(unseen, ["user_index"], [F.desc("score"), F.asc("movie_id")], n)
+    return best.select("user_index", "position", "movie_id", "score")
+
+
+def popular_unseen(seen: DataFrame, n: int = 5) -> DataFrame:
+    """Each user's n most rated movies outside ``seen`` (ties to the smaller id), as ``user_index, movie_id``.
+
+    Movies are numbered by popularity; a user with s seen movies has n unseen ones among the first s + n numbers.
+    """
+    counts = seen.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"))
+    ranked = global_index(counts, [F.desc("n_ratings"), F.asc("movie_id")], "number").select("movie_id", "number")
+    last = F.least(F.count(F.lit(1)) + n, F.lit(ranked.count())) - 1
+    numbers = seen.groupBy("user_index").agg(F.sequence(F.lit(0).cast("long"), last).alias("numbers"))
+    taken = seen.join(ranked, "movie_id").select("user_index", "number")
+    unseen = numbers.select("user_index", F.explode("numbers").alias("number")).join(
+        taken, ["user_index", "number"], "left_anti"
+    )
+    return top_k_per_group(unseen, ["user_index"], ["number"], n).join(ranked, "number").select("user_index", "movie_id")
+
+
 def recommendation_report(recs: DataFrame, dictionary: DataFrame, catalog: DataFrame) -> DataFrame:
     """One ``id:title,...`` string per user name in descending score order."""
     titled = recs.join(catalog, "movie_id", "left").withColumn(

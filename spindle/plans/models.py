@@ -28,7 +28,7 @@ from spindle.operators.ordering import prefix_sums
 from spindle.operators.prep import WIDTH
 from spindle.plans.points import valid_points
 from spindle.session import checkpointed, table_source, work_path
-from spindle.sources.sinks import tuple_line, write_lines
+from spindle.sources.sinks import tuple_line, write_and_reload, write_lines
 
 
 def _split(df: DataFrame, share: float, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -52,6 +52,15 @@ def _tree() -> DecisionTreeClassifier:
     return DecisionTreeClassifier(featuresCol="vec", labelCol="y", impurity="gini", maxDepth=5, maxBins=32, seed=42)
 
 
+def _forest() -> RandomForestClassifier:
+    return RandomForestClassifier(featuresCol="vec", labelCol="y", numTrees=3, maxDepth=4, impurity="gini",
+                                  maxBins=32, featureSubsetStrategy="sqrt", seed=42)
+
+
+def _boosted() -> GBTClassifier:
+    return GBTClassifier(featuresCol="vec", labelCol="y", maxIter=3, maxDepth=5, seed=42)
+
+
 def decision_tree_train_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """70/30 split, depth-5 Gini tree, test error scored by the saved and reloaded model."""
     train, test = _split(_vectors(spark, data_dir), 0.7, 42)
@@ -84,9 +93,7 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_forest_train_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-tree Gini forest, depth 4, sqrt feature subsets; test error on the 70/30 split."""
     train, test = _split(_vectors(spark, data_dir), 0.7, 42)
-    rf = RandomForestClassifier(featuresCol="vec", labelCol="y", numTrees=3, maxDepth=4, impurity="gini",
-                                maxBins=32, featureSubsetStrategy="sqrt", seed=42)
-    model = rf.fit(train)
+    model = _forest().fit(train)
     model.write().save(work_path(spark, "random-forest"))
     return _error_row(model.transform(test), train.count())
 
@@ -94,7 +101,7 @@ def random_forest_train_eval(spark: SparkSession, data_dir: str) -> DataFrame:
 def gbt_train_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient-boosted trees (3 rounds, depth 5): tree weights and ensemble test error."""
     train, test = _split(_vectors(spark, data_dir), 0.7, 42)
-    model = GBTClassifier(featuresCol="vec", labelCol="y", maxIter=3, maxDepth=5, seed=42).fit(train)
+    model = _boosted().fit(train)
     model.write().save(work_path(spark, "gbt"))
     err = model.transform(test).agg(
         F.count(F.lit(1)).alias("n_test"), F.avg((F.col("prediction") != F.col("y")).cast("double")).alias("test_error")
@@ -193,22 +200,40 @@ def knn_classify(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     out = pred.join(test.select("point_id", "class_name"), "point_id").select(
         "point_id", "prediction", (F.col("prediction") == F.col("class_name")).alias("correct")
     )
-    write_lines(out, tuple_line("point_id", "prediction"), work_path(spark, "knn-predictions"))
+    path = work_path(spark, "knn-predictions")
+    out = write_and_reload(spark, out, f"{path}/table")
+    write_lines(out, tuple_line("point_id", "prediction"), f"{path}/lines")
     return out
 
 
+def _cluster_rows(centres: list[np.ndarray], summary: dict) -> list[tuple]:
+    return [(i, [float(v) for v in c], *summary.get(i, (0, 0.0))) for i, c in enumerate(centres)]
+
+
 def kmeans_fit(spark: SparkSession, data_dir: str, k: int = 2, max_iter: int = 20) -> DataFrame:
     """Two-cluster k-means from the first distinct vectors by point id; centres, sizes and cost."""
     pts = valid_points(spark, data_dir).select("point_id", "features").cache()
-    firsts = pts.groupBy("features").agg(F.min("point_id").alias("first")).orderBy("first").limit(k).collect()
-    init = [np.array(r["features"], dtype=float) for r in firsts]
-    centres, summary, _ = L.kmeans(pts, init, max_iter)
-    rows = [(i, [float(v) for v in c], summary.get(i, (0, 0.0))[0], summary.get(i, (0, 0.0))[1]) for i, c in enumerate(centres)]
-    df = spark.createDataFrame(rows, "cluster int, centre array<double>, size bigint, cost double")
+    centres, summary, _ = L.kmeans(pts, L.first_distinct_vectors(pts, k), max_iter)
+    df = spark.createDataFrame(_cluster_rows(centres, summary), "cluster int, centre array<double>, size bigint, cost double")
     df.write.parquet(work_path(spark, "kmeans-model"))
     return df
 
 
+def kmeans_parallel_init(spark: SparkSession, data_dir: str, k: int = 2, max_iter: int = 20) -> DataFrame:
+    """The same clustering from k-means|| seeds, with its cost beside that of the fixed start."""
+    pts = valid_points(spark, data_dir).select("point_id", "features").cache()
+    schema = "cluster int, centre array<double>, size bigint, cost double, total_cost double, fixed_start_cost double"
+    fixed_start = L.first_distinct_vectors(pts, k)
+    if not fixed_start:
+        return spark.createDataFrame([], schema)
+    _, fixed, _ = L.kmeans(pts, fixed_start, max_iter)
+    centres, summary, _ = L.kmeans(pts, L.parallel_seeds(pts, k), max_iter)
+    costs = [float(sum(cost for _, cost in s.values())) for s in (summary, fixed)]
+    df = spark.createDataFrame([(*row, *costs) for row in _cluster_rows(centres, summary)], schema)
+    df.write.parquet(work_path(spark, "kmeans-parallel-model"))
+    return df
+
+
 def _class_centres(valid: DataFrame) -> list[tuple[str, list[float]]]:
     rows = valid.groupBy("class_name").agg(*[F.avg(F.col("features")[j]) for j in range(WIDTH)]).orderBy("class_name").collect()
     return [(r[0], [float(v) for v in list(r)[1:]]) for r in rows]
@@ -254,6 +279,23 @@ def logistic_regularized(spark: SparkSession, data_dir: str, c: float = 1.0) ->
     return spark.createDataFrame(rows, "term string, coef double")
 
 
+def logistic_penalty_grid(spark: SparkSession, data_dir: str, strengths=(100.0, 1.0, 0.01)) -> DataFrame:
+    """L1 and L2 logistic fits on standardised features: coefficients, share of zeros and training accuracy."""
+    pts = L.with_vector(prep.standardize(valid_points(spark, data_dir))).cache()
+    n, n_classes = pts.agg(F.count(F.lit(1)), F.count_distinct("y")).first()
+    rows = []
+    for penalty, mix in (("l1", 1.0), ("l2", 0.0)) if n_classes == 2 else ():
+        for c in strengths:
+            model = LogisticRegression(featuresCol="vec", labelCol="y", regParam=1.0 / (c * n), elasticNetParam=mix,
+                                       standardization=False, maxIter=1000, tol=1e-12).fit(pts)
+            coefs = [0.0 if abs(v) < 1e-6 else float(v) for v in model.coefficients.toArray()]
+            right = (L.linear_prediction(model.intercept, model.coefficients.toArray()) > 0).cast("double") == F.col("y")
+            shared = (100.0 * coefs.count(0.0) / len(coefs), pts.agg(F.avg(right.cast("double"))).first()[0])
+            terms = [("intercept", float(model.intercept))] + [(f"f{j}", v) for j, v in enumerate(coefs)]
+            rows += [(penalty, float(c), term, v, *shared) for term, v in terms]
+    return spark.createDataFrame(rows, "penalty string, c double, term string, coef double, zero_pct double, accuracy double")
+
+
 def logistic_multinomial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multinomial logistic regression over the classes by L-BFGS; coefficients and training accuracy."""
     pts = L.with_vector(valid_points(spark, data_dir))
@@ -289,6 +331,34 @@ def regularization_path(spark: SparkSession, data_dir: str, steps: int = 50) ->
     return spark.createDataFrame(rows, "step int, c double, term string, coef double, zero_pct double")
 
 
+def classifier_cross_validation(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Held-out accuracy of six binary classifiers on the same folds, and each one's mean as fold -1."""
+    pts = prep.folds(_vectors(spark, data_dir), k, 42).cache()
+    held_out = tuple(range(k))
+    right = {"bayes": L.gaussian_fold_log_odds(pts) > 0}
+    for name, loss, steps, reg in (("svm", "hinge", 100, 0.01), ("logistic", "logistic", 50, 0.0)):
+        weights, _ = L.fold_descent(pts, loss, steps, 1.0, reg, fold="fold", held_out=held_out)
+        margin = F.lit(None).cast("double")
+        for f in held_out:
+            margin = F.when(F.col("fold") == f, L.linear_prediction(0.0, weights[f])).otherwise(margin)
+        right[name] = margin > 0
+    hits = pts.groupBy("fold").agg(
+        F.count(F.lit(1)).alias("n"), *[F.avg((p.cast("double") == F.col("y")).cast("double")).alias(m) for m, p in right.items()]
+    ).collect()
+    scores = {(name, r["fold"]): r[name] for r in hits for name in right}
+    for name, learner in (("tree", _tree()), ("forest", _forest()), ("boosted", _boosted())):
+        for f in [r["fold"] for r in hits]:
+            scored = learner.fit(pts.filter(F.col("fold") != f)).transform(pts.filter(F.col("fold") == f))
+            scores[name, f] = scored.agg(F.avg((F.col("prediction") == F.col("y")).cast("double"))).first()[0]
+    sizes = {r["fold"]: r["n"] for r in hits}
+    rows = []
+    for name in ("tree", "forest", "boosted", "svm", "logistic", "bayes"):
+        rows += [(name, f, sizes.get(f, 0), scores.get((name, f))) for f in held_out]
+        known = [scores[name, f] for f in sizes]
+        rows.append((name, -1, sum(sizes.values()), float(np.mean(known)) if known else None))
+    return spark.createDataFrame(rows, "learner string, fold int, n_test bigint, accuracy double")
+
+
 def _vote(cols: list[str]):
     """Hard majority vote of 0/1 prediction columns; a tie goes to 0."""
     ones = vsum([F.col(c) for c in cols])

@@ -12,7 +12,8 @@ from spindle.operators import matrix as M
 from spindle.operators import prep
 from spindle.operators import stats as S
 from spindle.operators.prep import WIDTH
-from spindle.session import work_path
+from spindle.operators.ordering import global_index
+from spindle.session import checkpointed, work_path
 from spindle.sources.sinks import write_and_reload
 from spindle.sources.tables import read_table
 
@@ -313,10 +314,19 @@ def class_means(valid: DataFrame, width: int = WIDTH) -> DataFrame:
     )
 
 
+def with_class_row(valid: DataFrame, per_class: DataFrame, broadcast_rows: int = 10_000) -> DataFrame:
+    """Add each point's row of a table per class; up to ``broadcast_rows`` classes the points aren't shuffled."""
+    per_class = checkpointed(per_class)
+    if per_class.count() <= broadcast_rows:
+        per_class = F.broadcast(per_class)
+    same = valid["class_name"].eqNullSafe(per_class["class_name"])
+    return valid.join(per_class, same).drop(per_class["class_name"])
+
+
 def centroid_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Difference, distance and dot product between each point and its class mean."""
     valid = valid_points(spark, data_dir)
-    j = valid.join(class_means(valid), "class_name")
+    j = with_class_row(valid, class_means(valid))
     diff = F.zip_with("features", "centre", lambda x, m: x - m)
     sq = vsum([(F.col("features")[i] - F.col("centre")[i]) * (F.col("features")[i] - F.col("centre")[i]) for i in range(WIDTH)])
     return j.select(
@@ -328,6 +338,57 @@ def centroid_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+MATRIX_ELEMENTWISE_SQL = f"""
+WITH v AS ({VALID_POINTS_SQL}), f AS ({_FEATURE_ROWS}),
+m AS (SELECT class_name, feature, max(x) AS b FROM f JOIN v USING (point_id) GROUP BY ALL)
+SELECT point_id, list(x + b ORDER BY f.feature) AS total, list(x * b ORDER BY f.feature) AS product,
+       list(CASE WHEN b <> 0 THEN x / b END ORDER BY f.feature) AS ratio,
+       list(x < b ORDER BY f.feature) AS below, list(x = b ORDER BY f.feature) AS equal
+FROM f JOIN v USING (point_id) JOIN m ON m.feature = f.feature AND m.class_name IS NOT DISTINCT FROM v.class_name
+GROUP BY point_id
+"""
+
+
+def matrix_elementwise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum, product, ratio and comparisons of every feature with its maximum in the point's class."""
+    valid = valid_points(spark, data_dir)
+    maxima = valid.groupBy("class_name").agg(F.array(*[F.max(F.col("features")[j]) for j in range(WIDTH)]).alias("top"))
+
+    def each(fn):
+        return F.zip_with("features", "top", fn)
+
+    return with_class_row(valid, maxima).select(
+        "point_id",
+        each(lambda a, b: a + b).alias("total"),
+        each(lambda a, b: a * b).alias("product"),
+        each(lambda a, b: F.when(b != 0, a / b)).alias("ratio"),
+        each(lambda a, b: a < b).alias("below"),
+        each(lambda a, b: a == b).alias("equal"),
+    )
+
+
+MATRIX_STACK_RESHAPE_SQL = f"""
+WITH s AS (SELECT features, row_number() OVER (ORDER BY {unit_hash_sql(42, 'point_id')} >= 0.7, point_id) - 1 AS r,
+                  count(*) OVER () AS n FROM ({VALID_POINTS_SQL})),
+e AS (SELECT r, n, unnest(range(12)) AS c, features FROM s)
+SELECT r + n * (c % 2) AS i, CAST(c // 2 AS INTEGER) AS j, features[c + 1] AS v FROM e
+"""
+
+
+def matrix_stack_reshape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train rows stacked on test rows, reshaped in column-major order to twice the rows and half the columns."""
+    in_test = unit_hash(42, "point_id") >= 0.7
+    rows = valid_points(spark, data_dir).select("point_id", "features", in_test.alias("in_test"))
+    stacked = global_index(rows, ["in_test", "point_id"], "row")
+    n = stacked.count()
+    cells = stacked.select("row", F.posexplode("features").alias("column", "v"))
+    return cells.select(
+        (F.col("row") + n * (F.col("column") % 2)).cast("long").alias("i"),
+        F.floor(F.col("column") / 2).cast("int").alias("j"),
+        "v",
+    )
+
+
 def map_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounded, floored, ln(1+|x|) and 2x+1 versions of every vector."""
     return valid_points(spark, data_dir).select("point_id", *[c.alias(k) for k, c in prep.map_elements().items()])

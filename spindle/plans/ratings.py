@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from spindle.functions.hashing import unit_hash, unit_hash_sql
 from spindle.operators import recommend as R
-from spindle.operators.ordering import rank_within, top_k_per_group
+from spindle.operators.ordering import top_k_per_group
 from spindle.session import checkpointed, table_source, work_path
 from spindle.sources.sinks import tuple_line, write_and_reload, write_lines
 from spindle.sources.tables import read_table
@@ -145,9 +146,11 @@ def binarize_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_rating_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current ratings ranked best first (rating, then newest, then movie id)."""
-    cur = _current(spark, data_dir).select("user_name", "movie_id", "rating", "rated_at")
-    ranked = rank_within(cur, ["user_name"], [F.desc("rating"), F.desc("rated_at"), F.asc("movie_id")])
-    return ranked.select("user_name", "movie_id", "position")
+    # A user has one current rating per movie, so the catalogue bounds each window.
+    best_first = Window.partitionBy("user_name").orderBy(F.desc("rating"), F.desc("rated_at"), F.asc("movie_id"))
+    return _current(spark, data_dir).select(
+        "user_name", "movie_id", F.row_number().over(best_first).cast("int").alias("position")
+    )
 
 
 def most_rated_movies(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
@@ -255,3 +258,76 @@ def history_vs_recommended(spark: SparkSession, data_dir: str, users: list[str]
         .select("user_name", F.lit("recommended").alias("kind"), "movie_id", "title")
     )
     return seen.unionByName(recommended)
+
+
+def recommend_exclude_seen(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Each user's best n movies among those that they have not rated, with titles."""
+    model, dictionary, encoded = _fit_encoded(spark, data_dir, rank=50, iterations=10, reg=1e-4)
+    best = R.recommend_unseen(model, encoded.select("user_index", "movie_id").distinct(), n)
+    return (
+        best.join(_catalog(spark, data_dir), "movie_id", "left")
+        .join(dictionary, "user_index")
+        .select("user_name", "position", "movie_id", F.coalesce("title", F.lit("")).alias("title"),
+                F.col("score").cast("double").alias("predicted"))
+    )
+
+
+# Sizes of the held-out split: ratings in each part, and test ratings whose user and movie are both in train.
+HOLDOUT_SIZES_SQL = f"""
+WITH r AS (SELECT user_name, movie_id, {unit_hash_sql(111, "user_name || ':' || movie_id")} < 0.8 AS train
+           FROM ({CURRENT_RATINGS_SQL}))
+SELECT count(*) FILTER (WHERE train) AS n_train, count(*) FILTER (WHERE NOT train) AS n_test,
+       count(*) FILTER (WHERE NOT train AND user_name IN (SELECT user_name FROM r WHERE train)
+                          AND movie_id IN (SELECT movie_id FROM r WHERE train)) AS n_scored
+FROM r
+"""
+
+
+def _holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Current ratings with dense user ids, 80% to train on and 20% to test with, by a hash of user and movie."""
+    current = _current(spark, data_dir).select("user_name", "movie_id", "rating")
+    encoded = R.encode_users(current, R.user_dictionary(current))
+    u = unit_hash(111, F.concat_ws(":", "user_name", F.col("movie_id").cast("string")))
+    rows = checkpointed(encoded.select("user_index", "movie_id", "rating", (u < 0.8).alias("in_train")))
+    return rows.filter("in_train").drop("in_train"), rows.filter("NOT in_train").drop("in_train")
+
+
+def als_holdout_mse(spark: SparkSession, data_dir: str, ranks=(10, 50), regs=(1.0, 0.01, 0.0001)) -> DataFrame:
+    """Mean squared error of explicit ALS settings on ratings that no fit has seen."""
+    train, test = _holdout(spark, data_dir)
+    n_train, n_test = train.count(), test.count()
+    rows = []
+    for rank in ranks:
+        for reg in regs:
+            n_scored, mse = 0, None
+            if n_train:
+                # Test rows whose user or movie has no factors are dropped by the model.
+                scored = R.fit_als(train, rank=rank, iterations=10, reg=reg).transform(test)
+                n_scored, mse = scored.agg(F.count(F.lit(1)), F.avg((F.col("prediction") - F.col("rating")) ** 2)).first()
+            rows.append((rank, reg, n_train, n_test, n_scored, mse))
+    return spark.createDataFrame(rows, "rank int, reg double, n_train bigint, n_test bigint, n_scored bigint, test_mse double")
+
+
+def recommendation_hit_rate(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Share of liked held-out movies among n recommendations, by ALS and by plain popularity."""
+    train, test = _holdout(spark, data_dir)
+    seen = train.select("user_index", "movie_id")
+    liked = test.filter("rating > 4").select("user_index", "movie_id").join(seen, "user_index", "left_semi")
+    users = liked.groupBy("user_index").agg(F.count(F.lit(1)).alias("n_liked"))
+    asked = checkpointed(seen.join(users, "user_index", "left_semi"))
+    if asked.isEmpty():
+        als = popular = asked
+    else:
+        als = R.recommend_unseen(R.fit_als(train, rank=50, iterations=10, reg=1e-4), asked, n)
+        popular = R.popular_unseen(seen, n)
+    scored = users
+    for name, recommended in (("popular", popular), ("als", als)):
+        hits = liked.join(recommended, ["user_index", "movie_id"], "left_semi").groupBy("user_index").agg(
+            F.count(F.lit(1)).alias(name)
+        )
+        scored = scored.join(hits, "user_index", "left")
+    measures = []
+    for name in ("popular", "als"):
+        hits = F.coalesce(name, F.lit(0))
+        measures += [F.avg(hits / n).alias(f"{name}_precision"), F.avg(hits / F.col("n_liked")).alias(f"{name}_recall")]
+    return scored.agg(F.count(F.lit(1)).alias("n_users"), *measures)
