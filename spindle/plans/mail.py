@@ -9,9 +9,10 @@ from pyspark.sql.window import Window
 
 from spindle.functions.hashing import unit_hash
 from spindle.operators import text as X
-from spindle.session import work_path
+from spindle.session import path_exists, table_source, work_path
 from spindle.sources.sinks import tuple_line, write_and_reload, write_lines
 from spindle.sources.tables import read_table
+from spindle.streaming.mail_filter import run_mail_filter
 
 MAIL_CORPUS_SQL = """
 SELECT message_id, CASE folder WHEN 'spam' THEN 1.0 ELSE 0.0 END AS label, body AS text
@@ -117,6 +118,19 @@ def nb_mail_train_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mail_stream_filter(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Spam or ham for each test message read as a stream, by the saved model of the training messages.
+
+    With the ``state_dir`` of an earlier call the stream goes on where that one stopped, with the same model.
+    """
+    state_dir = state_dir or work_path(spark, "mail-filter")
+    model_path = f"{state_dir}/model"
+    if not path_exists(spark, f"{model_path}/stages"):
+        train = _corpus(spark, data_dir).filter(unit_hash(11, "message_id") < 0.6)
+        X.nb_pipeline(1.0).fit(train).write().save(model_path)
+    return run_mail_filter(spark, table_source(data_dir, "mail_messages"), model_path, state_dir)
+
+
 def grid_search_nb(spark: SparkSession, data_dir: str, smoothings=(0.1, 1.0, 10.0), k: int = 5) -> DataFrame:
     """Naive Bayes smoothing chosen by 5-fold cross-validated accuracy."""
     corpus = _corpus(spark, data_dir)

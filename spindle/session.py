@@ -44,6 +44,12 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/spindle/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Cut a table's lineage in the shared checkpoint folder, whether or not the session has set one."""
     checkpoint_root(df.sparkSession)
