@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spindle.functions.vectors import vsum
+from spindle.operators.ordering import top_k_per_group
 from spindle.operators.prep import WIDTH
+from spindle.session import checkpointed
 
 
 def with_vector(df: DataFrame, col: str = "features", out: str = "vec") -> DataFrame:
@@ -166,28 +168,82 @@ def linear_prediction(b: float, w: np.ndarray, col: str = "features"):
 
 # ---------------------------------------------------------------- nearest neighbours
 
+def _pivot_distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    return np.stack([np.sqrt(((x - p) ** 2).sum(axis=1)) for p in pivots], axis=1)
+
+
 def knn_candidates(
-    train: DataFrame, queries: DataFrame, k: int, block_rows: int = 4096,
+    train: DataFrame, queries: DataFrame, k: int, block_rows: int = 4096, max_pivots: int = 128,
     key: str = "point_id", col: str = "features", label: str = "class_name",
 ) -> DataFrame:
     """Exact k nearest training rows per query by (squared distance, key).
 
-    Both sides are cut into hash blocks; every (query block, train block) pair is
-    one task that computes distances with NumPy and keeps only its k best per
-    query, so no pair table is ever materialised.  The per-block winners are then
-    reduced to the global k by a group limit.
+    Training rows are grouped by their nearest pivot (a hashed sample of rows).  A query first searches its own
+    group, which bounds its k-th distance; then it visits only the groups that the triangle inequality can't rule
+    out.  Of equal training vectors the k smallest keys are enough, so copies don't swell a group.  Large groups are
+    cut into blocks; each pair of a query block and a training block is one task that keeps k rows per query.
     """
-    n_t, n_q = train.count(), queries.count()
-    tb, qb = max(1, math.ceil(n_t / block_rows)), max(1, math.ceil(n_q / block_rows))
-    t = train.select(
-        F.col(key).alias("tid"), F.col(col).alias("tf"), F.col(label).alias("tlabel"),
-        F.pmod(F.xxhash64(key), F.lit(tb)).cast("int").alias("tb"),
-        F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("qb"),
+    rows = top_k_per_group(train.select(key, col, label), [col], [key], k, "copy").drop("copy")
+    sample = rows.orderBy(F.xxhash64(key), key).limit(max_pivots).select(col).collect()
+    if not sample:
+        return queries.sparkSession.createDataFrame([], "qid long, tid long, tlabel string, d2 double, rank int")
+    pivots = np.array([r[0] for r in sample], dtype=float)
+
+    def nearest_pivot(batches):
+        for pdf in batches:
+            if len(pdf):
+                dist = _pivot_distances(np.vstack(pdf["f"].to_numpy()), pivots)
+                yield pdf.assign(g=dist.argmin(axis=1).astype("int32"), dist=dist.min(axis=1))
+
+    named = rows.select(F.col(key).alias("id"), F.col(col).alias("f"), F.col(label).alias("label"))
+    t = checkpointed(named.mapInPandas(nearest_pivot, "id long, f array<double>, label string, g int, dist double"))
+    groups = {r["g"]: r for r in t.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.max("dist").alias("radius")).collect()}
+    radius = np.array([groups[g]["radius"] if g in groups else -np.inf for g in range(len(pivots))])
+    known = np.isfinite(radius)
+
+    def groups_to_visit(batches):
+        """The nearest group without a bound yet; with one, every other group that may hold a nearer row."""
+        for pdf in batches:
+            if len(pdf):
+                dist = _pivot_distances(np.vstack(pdf["f"].to_numpy()), pivots)
+                own = np.where(known, dist, np.inf).argmin(axis=1)
+                mine = np.arange(len(pivots)) == own[:, None]
+                bound = pdf["bound"].to_numpy(dtype=float)[:, None]
+                # The slack covers rounding of the distances.
+                near = known & (dist - radius <= bound + 1e-9 * (1.0 + dist + np.where(known, radius, 0.0)))
+                q, g = np.nonzero(np.where(np.isnan(bound), mine, near & ~mine))
+                yield pd.DataFrame({"id": pdf["id"].to_numpy()[q], "f": pdf["f"].to_numpy()[q], "g": g.astype("int32")})
+
+    asked = queries.select(F.col(key).alias("id"), F.col(col).alias("f"))
+    visit = "id long, f array<double>, g int"
+    first = checkpointed(_search_groups(
+        asked.withColumn("bound", F.lit(float("nan"))).mapInPandas(groups_to_visit, visit), t, groups, k, block_rows))
+    # Fewer than k rows found: no bound, so every group is visited.
+    bounds = first.groupBy(F.col("qid").alias("id")).agg(
+        F.when(F.count(F.lit(1)) >= k, F.sqrt(F.max("d2"))).otherwise(float("inf")).alias("bound"))
+    second = _search_groups(asked.join(bounds, "id").select("id", "f", "bound").mapInPandas(groups_to_visit, visit),
+                            t, groups, k, block_rows)
+    return top_k_per_group(first.unionByName(second), ["qid"], ["d2", "tid"], k, "rank")
+
+
+def _search_groups(visits: DataFrame, t: DataFrame, groups: dict, k: int, block_rows: int) -> DataFrame:
+    """The k nearest rows of each visited group per query, as ``qid, tid, tlabel, d2``."""
+    visits = checkpointed(visits)
+    asked = dict(visits.groupBy("g").count().collect())
+    if not asked:
+        return visits.sparkSession.createDataFrame([], "qid long, tid long, tlabel string, d2 double")
+
+    def blocks(counts: dict):
+        return F.element_at(F.array(*[F.lit(math.ceil(counts.get(g, 0) / block_rows)) for g in range(max(groups) + 1)]), F.col("g") + 1)
+
+    tb, qb = blocks({g: r["n"] for g, r in groups.items()}), blocks(asked)
+    t = t.filter(F.col("g").isin(list(asked))).select(
+        "g", F.col("id").alias("tid"), F.col("f").alias("tf"), F.col("label").alias("tlabel"),
+        F.pmod(F.xxhash64("id"), tb).cast("int").alias("tb"), F.explode(F.sequence(F.lit(0), qb - 1)).alias("qb"),
     )
-    q = queries.select(
-        F.col(key).alias("qid"), F.col(col).alias("qf"),
-        F.pmod(F.xxhash64(key), F.lit(qb)).cast("int").alias("qb"),
-        F.explode(F.sequence(F.lit(0), F.lit(tb - 1))).alias("tb"),
+    q = visits.select(
+        "g", F.col("id").alias("qid"), F.col("f").alias("qf"),
+        F.pmod(F.xxhash64("id"), qb).cast("int").alias("qb"), F.explode(F.sequence(F.lit(0), tb - 1)).alias("tb"),
     )
     schema = T.StructType([
         T.StructField("qid", T.LongType()), T.StructField("tid", T.LongType()),
@@ -238,10 +294,7 @@ def knn_candidates(
             "tlabel": np.concatenate(out_l), "d2": np.concatenate(out_d),
         })
 
-    cands = q.groupBy("qb", "tb").cogroup(t.groupBy("qb", "tb")).applyInPandas(local_topk, schema)
-    from spindle.operators.ordering import top_k_per_group
-
-    return top_k_per_group(cands, ["qid"], ["d2", "tid"], k, "rank")
+    return q.groupBy("g", "qb", "tb").cogroup(t.groupBy("g", "qb", "tb")).applyInPandas(local_topk, schema)
 
 
 def majority_vote(neighbours: DataFrame) -> DataFrame:
