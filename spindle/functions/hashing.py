@@ -4,7 +4,7 @@
 of ``md5('<seed>:<key>')`` read as an integer over 2**32.  Membership in splits,
 folds and bootstrap draws then depends only on the key, never on partitioning.
 
-``murmur3_bucket`` is the standard MurmurHash3 x86 32-bit hash of a token's UTF-8
+``bucket_of`` gives the standard MurmurHash3 x86 32-bit hash of a token's UTF-8
 bytes with seed 42, taken non-negative modulo the bucket count.  It is the hash
 ``pyspark.ml.feature.HashingTF`` uses, so hashed counts written as rows agree with
 the vectors a fitted text pipeline sees.
@@ -13,10 +13,8 @@ the vectors a fitted text pipeline sees.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 TWO_POW_32 = float(2**32)
 
@@ -115,14 +113,3 @@ def bucket_of(tokens, num_buckets: int, seed: int = 42) -> np.ndarray:
     """Non-negative ``murmur3 mod num_buckets`` for each token."""
     h = murmur3_32(tokens, seed).astype(np.int64)
     return np.mod(h, num_buckets).astype(np.int32)
-
-
-def murmur3_bucket(token_col, num_buckets: int = 10000) -> Column:
-    """Arrow-batched bucket number of a string column."""
-
-    @F.pandas_udf(T.IntegerType())
-    def _bucket(tokens: pd.Series) -> pd.Series:
-        return pd.Series(bucket_of(tokens.tolist(), num_buckets))
-
-    col = F.col(token_col) if isinstance(token_col, str) else token_col
-    return _bucket(col)

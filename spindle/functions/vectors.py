@@ -18,23 +18,10 @@ def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
-def elem(arr, i: int) -> Column:
-    return _c(arr)[i]
-
-
 def vsum(terms: list[Column]) -> Column:
     return reduce(add, terms)
 
 
-def dot(a, b, width: int | None = None) -> Column:
-    """Inner product of two arrays (or an array and a list of constants)."""
-    if isinstance(b, (list, tuple)):
-        return vsum([_c(a)[i] * F.lit(float(v)) for i, v in enumerate(b)])
-    if width is not None:
-        return vsum([_c(a)[i] * _c(b)[i] for i in range(width)])
-    return F.aggregate(F.zip_with(_c(a), _c(b), lambda x, y: x * y), F.lit(0.0), lambda s, v: s + v)
-
-
 def sq_dist(a, b, width: int | None = None) -> Column:
     """Squared Euclidean distance between two arrays or an array and constants."""
     if isinstance(b, (list, tuple)):
@@ -44,22 +31,3 @@ def sq_dist(a, b, width: int | None = None) -> Column:
     return F.aggregate(
         F.zip_with(_c(a), _c(b), lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, v: s + v
     )
-
-
-def sum_of_squares(a) -> Column:
-    return F.aggregate(_c(a), F.lit(0.0), lambda s, v: s + v * v)
-
-
-def norm2(a) -> Column:
-    return F.sqrt(sum_of_squares(a))
-
-
-def array_of(values: list) -> Column:
-    """A literal ``array<double>``."""
-    return F.array(*[F.lit(float(v)) for v in values])
-
-
-def matvec(a, matrix: list[list[float]], width: int) -> list[Column]:
-    """``a · M`` for a width x m constant matrix, one column per output."""
-    m = len(matrix[0]) if matrix else 0
-    return [vsum([_c(a)[i] * F.lit(float(matrix[i][j])) for i in range(width)]) for j in range(m)]

@@ -14,6 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -441,14 +442,54 @@ def gaussian_fold_log_odds(df: DataFrame, fold: str = "fold", width: int = WIDTH
     return odds
 
 
+# ---------------------------------------------------------------- boosted regression trees
+
+def boost_trees(df: DataFrame, response: str, rounds: int, max_depth: int, col: str = "vec"):
+    """AdaBoost.R2 with linear loss: ``beta`` and weighted error per round, and the ensemble's training RMSE.
+
+    Each round stores the rows once with their new weight and all predictions so far, so the next tree and the
+    final median read them instead of running earlier trees again.  A perfect tree ends the boosting, and a
+    tree with a weighted error of one half or more ends it without being kept.
+    """
+    data = checkpointed(df.select(col, response, F.lit(1.0).alias("w"), F.array().cast("array<double>").alias("preds")))
+    betas, errors = [], []
+    for r in range(rounds if not data.isEmpty() else 0):
+        tree = DecisionTreeRegressor(featuresCol=col, labelCol=response, weightCol="w", maxDepth=max_depth, seed=42 + r).fit(data)
+        scored = tree.transform(data).withColumn("err", F.abs(F.col("prediction") - F.col(response)))
+        worst, missed, total = scored.agg(F.max("err"), F.sum(F.col("w") * F.col("err")), F.sum("w")).first()
+        error = missed / (worst * total) if worst else 0.0
+        if error >= 0.5:
+            break
+        beta = max(error / (1.0 - error), 1e-10)
+        betas.append(beta)
+        errors.append(error)
+        weight = F.col("w") / total * F.pow(F.lit(beta), 1.0 - F.col("err") / (worst or 1.0))
+        data = checkpointed(scored.select(col, response, weight.alias("w"), F.array_append("preds", F.col("prediction")).alias("preds")))
+        if not worst:
+            break
+    if not betas:
+        return betas, errors, None
+    median = weighted_median(F.col("preds"), [math.log(1.0 / b) for b in betas])
+    return betas, errors, data.agg(F.sqrt(F.avg((median - F.col(response)) ** 2))).first()[0]
+
+
 # ---------------------------------------------------------------- weighted median
 
-def weighted_median(preds: list, weights: list[float]):
-    """Per row, the prediction where the cumulative weight (sorted by prediction) reaches half."""
-    pairs = F.array_sort(F.array(*[F.struct(p.alias("p"), F.lit(float(w)).alias("w")) for p, w in zip(preds, weights)]))
-    total = float(sum(weights))
-    cum = F.transform(pairs, lambda s, i: F.struct(s["p"].alias("p"), F.aggregate(F.slice(pairs, 1, i + 1), F.lit(0.0), lambda a, t: a + t["w"]).alias("c")))
-    return F.element_at(F.filter(cum, lambda s: s["c"] >= 0.5 * total), 1)["p"]
+def weighted_median(preds, weights: list[float]):
+    """The value of the array ``preds`` at which the cumulative weight, in order of value, reaches half."""
+    w = F.lit([float(v) for v in weights])
+    pairs = F.array_sort(F.transform(preds, lambda p, i: F.struct(p.alias("p"), F.get(w, i).alias("w"))))
+    half = 0.5 * math.fsum(weights)
+    start = F.struct(F.lit(0.0).alias("sum"), F.lit(None).cast("double").alias("median"))
+    # The last value stands in where rounding keeps the sum just below half.
+    return F.aggregate(
+        pairs, start,
+        lambda acc, t: F.struct(
+            (acc["sum"] + t["w"]).alias("sum"),
+            F.when((acc["sum"] >= half) & acc["median"].isNotNull(), acc["median"]).otherwise(t["p"]).alias("median"),
+        ),
+        lambda acc: acc["median"],
+    )
 
 
 # ---------------------------------------------------------------- kernel features

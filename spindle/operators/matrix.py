@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spindle.functions.vectors import vsum
 from spindle.operators.prep import WIDTH
-from spindle.operators.stats import moments
+from spindle.operators.stats import covariance
 
 
 def to_entries(df: DataFrame, key: str = "point_id", col: str = "features") -> DataFrame:
@@ -51,6 +51,13 @@ def multiply(a: DataFrame, b: DataFrame) -> DataFrame:
     return left.join(right, "k").groupBy("r", "c").agg(F.sum(F.col("va") * F.col("vb")).alias("value"))
 
 
+def gram(entries: DataFrame) -> DataFrame:
+    """``A^T A`` of an entry table: each row's entries meet once and give all of the row's products."""
+    row = entries.groupBy("i").agg(F.collect_list(F.struct("j", "v")).alias("cells"))
+    one = row.select("cells", F.explode("cells").alias("a")).select("a", F.explode("cells").alias("b"))
+    return one.groupBy(F.col("a.j").alias("r"), F.col("b.j").alias("c")).agg(F.sum(F.col("a.v") * F.col("b.v")).alias("value"))
+
+
 def column_reduce(df: DataFrame, width: int = WIDTH, key: str = "point_id", col: str = "features") -> DataFrame:
     """Per feature: sum, maximum and the key of the row holding it (smallest key on ties)."""
     cells = []
@@ -107,9 +114,7 @@ def orient(vectors: np.ndarray) -> np.ndarray:
 
 def pca(df: DataFrame, width: int = WIDTH, col: str = "features") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Eigenvalues (descending), unit eigenvectors and means of the sample covariance."""
-    n, sums, gram = moments(df, width, col)
-    mean = sums / n
-    cov = (gram - n * np.outer(mean, mean)) / (n - 1)
+    _, mean, cov = covariance(df, width, col)
     vals, vecs = np.linalg.eigh(cov)
     order = np.argsort(vals)[::-1]
     return vals[order], orient(vecs[:, order]), mean

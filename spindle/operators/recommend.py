@@ -12,7 +12,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindle.operators.ordering import global_index, top_k_per_group
@@ -106,6 +106,20 @@ def id_stats(ids: DataFrame, col: str, dimension: str) -> DataFrame:
     )
 
 
+def dense_id_stats(n: Column, dimension: str) -> list:
+    """The columns of ``id_stats`` for the ids 0 to n - 1, which follow from their number alone."""
+    n = n.cast("double")
+    some = n > 0
+    return [
+        F.lit(dimension).alias("dimension"),
+        n.cast("long").alias("n"),
+        F.when(some, (n - 1) / 2).alias("mean"),
+        F.when(some, F.sqrt((n * n - 1) / 12)).alias("stdev"),
+        F.when(some, F.lit(0.0)).alias("min"),
+        F.when(some, n - 1).alias("max"),
+    ]
+
+
 def fit_als(
     ratings: DataFrame,
     rank: int = 50,

@@ -36,30 +36,30 @@ def column_summary(df: DataFrame, width: int = WIDTH, col: str = "features") ->
     return df.agg(F.array(*per).alias("s")).select(F.explode("s").alias("s")).select("s.*")
 
 
-def moments(df: DataFrame, width: int = WIDTH, col: str = "features") -> tuple[int, np.ndarray, np.ndarray]:
-    """Row count, column sums and the Gram matrix ``X^T X`` from one aggregate."""
+def covariance(df: DataFrame, width: int = WIDTH, col: str = "features") -> tuple[int, np.ndarray, np.ndarray]:
+    """Row count, column means and the sample covariance (NaN below two rows).
+
+    A first pass takes the means and a second one sums products of centred values, which keeps full
+    precision where a column's mean is far from 0.
+    """
     x = [F.col(col)[j] for j in range(width)]
-    exprs = [F.count(F.lit(1))] + [F.sum(v) for v in x]
+    n, *means = df.agg(F.count(F.lit(1)), *[F.avg(v) for v in x]).first()
+    if n < 2:
+        return n, np.array([math.nan if m is None else m for m in means]), np.full((width, width), math.nan)
     pairs = [(i, j) for i in range(width) for j in range(i, width)]
-    exprs += [F.sum(x[i] * x[j]) for i, j in pairs]
-    row = df.agg(*exprs).first()
-    n = int(row[0])
-    sums = np.array([float(v or 0.0) for v in row[1 : 1 + width]])
-    gram = np.zeros((width, width))
-    for (i, j), v in zip(pairs, row[1 + width :]):
-        gram[i, j] = gram[j, i] = float(v or 0.0)
-    return n, sums, gram
+    centred = [v - F.lit(m) for v, m in zip(x, means)]
+    sums = df.agg(*[F.sum(centred[i] * centred[j]) for i, j in pairs]).first()
+    cov = np.zeros((width, width))
+    for (i, j), v in zip(pairs, sums):
+        cov[i, j] = cov[j, i] = v / (n - 1)
+    return n, np.array(means), cov
 
 
 def covariance_matrix(df: DataFrame, width: int = WIDTH, col: str = "features") -> DataFrame:
-    """Sample covariance of every ordered feature pair, computed by Spark's ``covar_samp``."""
-    x = [F.col(col)[j] for j in range(width)]
-    cells = []
-    for i in range(width):
-        for j in range(width):
-            a, b = (i, j) if i <= j else (j, i)
-            cells.append(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.covar_samp(x[a], x[b]).alias("value")))
-    return df.agg(F.array(*cells).alias("c")).select(F.explode("c").alias("c")).select("c.*")
+    """Sample covariance of every ordered feature pair; null below two rows."""
+    n, _, cov = covariance(df, width, col)
+    cells = [(i, j, float(cov[i, j]) if n > 1 else None) for i in range(width) for j in range(width)]
+    return df.sparkSession.createDataFrame(cells, "i int, j int, value double")
 
 
 def column_cosine(df: DataFrame, width: int = WIDTH, col: str = "features") -> DataFrame:
@@ -126,13 +126,6 @@ def column_cosine_sampled(
     return pairs.groupBy(F.col("p.i").alias("i"), F.col("p.j").alias("j")).agg(F.sum("p.p").alias("cosine"))
 
 
-def gini_of_counts(counts: list[int]) -> float:
-    total = sum(counts)
-    if total == 0:
-        return 0.0
-    return 1.0 - sum((c / total) ** 2 for c in counts)
-
-
 def gini_split(df: DataFrame, feature: int, threshold: float, label: str = "class_name", col: str = "features") -> DataFrame:
     """Weighted and unweighted Gini impurity of the split ``x_feature < threshold``."""
     side = F.when(F.col(col)[feature] < F.lit(threshold), F.lit("left")).otherwise(F.lit("right"))
@@ -165,11 +158,11 @@ def best_split(df: DataFrame, width: int = WIDTH, label: str = "class_name", col
     )
     names = [f"c{k}" for k in range(len(classes))]
     pre = prefix_sums(per, ["feature", "t"], names)
-    firsts = pre.groupBy("feature").agg(
-        *[F.min_by(f"before_{c}", "t").alias(f"start_{c}") for c in names]
+    per_feature = pre.groupBy("feature").agg(
+        *[F.min_by(f"before_{c}", "t").alias(f"start_{c}") for c in names], *[F.sum(c).alias(f"total_{c}") for c in names]
     )
-    totals = per.groupBy("feature").agg(*[F.sum(c).alias(f"total_{c}") for c in names])
-    j = pre.join(firsts, "feature").join(totals, "feature")
+    # One row per feature: a broadcast spares the shuffle of all values into as few tasks.
+    j = pre.join(F.broadcast(per_feature), "feature")
     left = [F.col(f"before_{c}") - F.col(f"start_{c}") for c in names]
     right = [F.col(f"total_{c}") - lv for c, lv in zip(names, left)]
     nl = sum(left[1:], left[0])

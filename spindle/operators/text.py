@@ -7,8 +7,9 @@ plain aggregates of that table, grouped by class and bucket.
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
 from pyspark.ml.feature import HashingTF, RegexTokenizer
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from spindle.functions.hashing import murmur3_bucket
+from spindle.functions.hashing import bucket_of
 
 LINE_BREAKS = r"\r\n|\r|\n"
 WHITESPACE_RUNS = r"[ \t\r\n]+"
@@ -51,16 +52,24 @@ def word_count(corpus: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def hashed_counts(corpus: DataFrame, num_buckets: int = NUM_BUCKETS, text_col: str = "text") -> DataFrame:
-    """Sparse hashed term counts ``message_id, bucket, count``."""
-    per_token = (
-        corpus.select("message_id", F.explode(whitespace_tokens(text_col)).alias("token"))
-        .groupBy("message_id", "token")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    return (
-        per_token.withColumn("bucket", murmur3_bucket("token", num_buckets))
-        .groupBy("message_id", "bucket")
-        .agg(F.sum("c").cast("long").alias("count"))
+    """Sparse hashed term counts ``message_id, bucket, count``; a message is one row, so nothing is shuffled."""
+
+    def count(batches):
+        for batch in batches:
+            tokens = batch.column(1)
+            owner = pc.list_parent_indices(tokens).to_numpy(zero_copy_only=False)
+            words = tokens.flatten().dictionary_encode()
+            # Each distinct token of the batch is hashed once.
+            buckets = bucket_of(words.dictionary.to_pylist(), num_buckets)[words.indices.to_numpy(zero_copy_only=False)]
+            cells, n = np.unique(owner.astype(np.int64) * num_buckets + buckets, return_counts=True)
+            ids = batch.column(0).take(pa.array(cells // num_buckets))
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array((cells % num_buckets).astype(np.int32)), pa.array(n.astype(np.int64))], ["message_id", "bucket", "count"]
+            )
+
+    key = corpus.schema["message_id"].dataType.simpleString()
+    return corpus.select("message_id", whitespace_tokens(text_col).alias("tokens")).mapInArrow(
+        count, f"message_id {key}, bucket int, count bigint"
     )
 
 
@@ -127,10 +136,6 @@ def tree_pipeline(max_depth: int = 5, max_bins: int = 32) -> Pipeline:
     )
 
 
-def entropy_of_shares(shares: list[float]) -> float:
-    return -sum(p * math.log2(p) for p in shares if p > 0)
-
-
 def nb_cross_validated_accuracy(
     labels: DataFrame, counts: DataFrame, smoothings: list[float], num_buckets: int = NUM_BUCKETS,
     classes: tuple[float, ...] = (0.0, 1.0),

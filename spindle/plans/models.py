@@ -21,6 +21,7 @@ from pyspark.sql.window import Window
 
 from spindle.functions.hashing import unit_hash
 from spindle.functions.vectors import vsum
+from spindle.operators import kernels as K
 from spindle.operators import learners as L
 from spindle.operators import matrix as M
 from spindle.operators import prep
@@ -365,33 +366,39 @@ def _vote(cols: list[str]):
     return F.when(ones * 2 > len(cols), F.lit(1.0)).otherwise(F.lit(0.0))
 
 
-def bagged_trees(spark: SparkSession, data_dir: str, trees: int = 5, max_depth: int = 10, k: int = 5) -> DataFrame:
-    """Bootstrap-per-tree forest with random feature subsets, hard vote, 5-fold cross-validated accuracy."""
+def bagged_trees(spark: SparkSession, data_dir: str, sizes=(1, 10, 20), max_depth: int = 20, k: int = 5) -> DataFrame:
+    """Bootstrap-per-tree forests with random feature subsets and a hard vote, by cross-validated accuracy.
+
+    Trees are drawn independently, so a smaller forest is the first trees of the largest one.  Fold -1 is the mean.
+    """
     pts = prep.folds(_vectors(spark, data_dir), k, 42).cache()
-    rows = []
+    scores = {size: [] for size in sizes}
     for f in range(k):
-        train, test = pts.filter(F.col("fold") != f), pts.filter(F.col("fold") == f)
-        rf = RandomForestClassifier(featuresCol="vec", labelCol="y", numTrees=trees, maxDepth=max_depth,
+        train, scored = pts.filter(F.col("fold") != f), pts.filter(F.col("fold") == f)
+        rf = RandomForestClassifier(featuresCol="vec", labelCol="y", numTrees=max(sizes), maxDepth=max_depth,
                                     minInstancesPerNode=1, subsamplingRate=1.0, bootstrap=True,
                                     featureSubsetStrategy="sqrt", seed=42 + f).fit(train)
-        scored = test
-        cols = []
         for t, tree in enumerate(rf.trees):
-            tree = tree.copy().setPredictionCol(f"p{t}").setRawPredictionCol(f"r{t}").setProbabilityCol(f"q{t}")
-            scored = tree.transform(scored)
-            cols.append(f"p{t}")
-        acc = scored.agg(F.avg((_vote(cols) == F.col("y")).cast("double")), F.count(F.lit(1))).first()
-        rows.append((f, int(acc[1]), float(acc[0])))
-    mean = float(np.mean([r[2] for r in rows]))
-    rows.append((-1, sum(r[1] for r in rows), mean))
-    return spark.createDataFrame(rows, "fold int, n_test bigint, accuracy double")
-
-
-def tree_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regression trees of target with a depth limit of 5, and with minimum leaf 6 and no depth limit."""
+            scored = tree.copy().setPredictionCol(f"p{t}").setRawPredictionCol("").setProbabilityCol("").transform(scored)
+        hits = [F.avg((_vote([f"p{t}" for t in range(size)]) == F.col("y")).cast("double")) for size in sizes]
+        n, *accuracy = scored.agg(F.count(F.lit(1)), *hits).first()
+        for size, acc in zip(sizes, accuracy):
+            scores[size].append((size, f, n, acc))
+    rows = []
+    for size, folds in scores.items():
+        known = [acc for *_, acc in folds if acc is not None]
+        rows += [*folds, (size, -1, sum(n for _, _, n, _ in folds), float(np.mean(known)) if known else None)]
+    return spark.createDataFrame(rows, "trees int, fold int, n_test bigint, accuracy double")
+
+
+def tree_regressor(spark: SparkSession, data_dir: str, min_leaf: int = 6, min_leaf_share: float = 0.001) -> DataFrame:
+    """Regression trees of target: one five levels deep, and one limited by its smallest leaf instead.
+
+    That leaf keeps a share of the training rows, so the tree on Spark's driver doesn't grow with the table.
+    """
     train, test = _split(_vectors(spark, data_dir), 0.7, 42)
     rows = []
-    for depth, leaf in ((5, 1), (30, 6)):
+    for depth, leaf in ((5, 1), (30, max(min_leaf, math.ceil(min_leaf_share * train.count())))):
         model = DecisionTreeRegressor(featuresCol="vec", labelCol="target", maxDepth=depth, minInstancesPerNode=leaf, seed=42).fit(train)
         rmse = [
             float(model.transform(d).agg(F.sqrt(F.avg((F.col("prediction") - F.col("target")) ** 2))).first()[0])
@@ -401,42 +408,14 @@ def tree_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "max_depth int, min_leaf int, num_nodes int, train_rmse double, test_rmse double")
 
 
-def adaboost_regressor(spark: SparkSession, data_dir: str, rounds: int = 5, max_depth: int = 4) -> DataFrame:
-    """AdaBoost.R2 (linear loss) of weighted regression trees; weighted-median ensemble RMSE per round."""
-    data = _vectors(spark, data_dir).select("point_id", "vec", "target")
-    n = data.count()
-    data = checkpointed(data.withColumn("w", F.lit(1.0 / n)))
-    models, betas, rows = [], [], []
-    for r in range(rounds):
-        tree = DecisionTreeRegressor(featuresCol="vec", labelCol="target", weightCol="w", maxDepth=max_depth, seed=42 + r).fit(data)
-        scored = tree.transform(data).withColumn("err", F.abs(F.col("prediction") - F.col("target")))
-        max_err = scored.agg(F.max("err")).first()[0]
-        if not max_err:
-            models.append(tree)
-            betas.append(1e-10)
-            rows.append((r, 0.0, 1e-10))
-            break
-        scored = scored.withColumn("loss", F.col("err") / F.lit(max_err))
-        e = scored.agg(F.sum(F.col("w") * F.col("loss"))).first()[0]
-        if e >= 0.5:
-            break
-        beta = e / (1 - e)
-        models.append(tree)
-        betas.append(beta)
-        rows.append((r, float(e), float(beta)))
-        upd = scored.withColumn("w", F.col("w") * F.pow(F.lit(beta), 1 - F.col("loss")))
-        total = upd.agg(F.sum("w")).first()[0]
-        data = checkpointed(upd.select("point_id", "vec", "target", (F.col("w") / F.lit(total)).alias("w")))
-    scored = data
-    for i, m in enumerate(models):
-        scored = m.copy().setPredictionCol(f"p{i}").transform(scored)
-    weights = [math.log(1.0 / b) for b in betas]
-    if models:
-        med = L.weighted_median([F.col(f"p{i}") for i in range(len(models))], weights)
-        rmse = float(scored.agg(F.sqrt(F.avg((med - F.col("target")) ** 2))).first()[0])
-    else:
-        rmse = float("nan")
-    out = [(r, e, b, math.log(1.0 / b), rmse) for r, e, b in rows]
+def adaboost_regressor(spark: SparkSession, data_dir: str, rounds: int = 300, max_depth: int = 4) -> DataFrame:
+    """AdaBoost.R2 (linear loss) of weighted regression trees, with the weighted-median ensemble's RMSE.
+
+    It stops by itself at a tree whose weighted error reaches one half.
+    """
+    data = _vectors(spark, data_dir).select("vec", "target")
+    betas, errors, rmse = L.boost_trees(data, "target", rounds, max_depth)
+    out = [(r, e, b, math.log(1.0 / b), rmse) for r, (e, b) in enumerate(zip(errors, betas))]
     return spark.createDataFrame(out, "round int, weighted_error double, beta double, model_weight double, train_rmse double")
 
 
@@ -474,6 +453,48 @@ def kernel_svr(spark: SparkSession, data_dir: str, c: float = 10.0, gamma: float
     return spark.createDataFrame([(int(n), float(outside / n), mse)], "n_train bigint, support_ratio double, test_mse double")
 
 
+def kernel_grid_search(
+    spark: SparkSession, data_dir: str, gammas=(0.01, 0.1, 1.0, 10.0, 100.0), alphas=(1.0, 0.1, 0.01, 0.001),
+    cs=(1.0, 10.0, 100.0, 1000.0), k: int = 5, landmarks: int = 64,
+) -> DataFrame:
+    """Mean held-out R2 of kernel ridge and support-vector regression per penalty and kernel width.
+
+    The best setting of each model is fitted again on all points and saved with its landmarks.
+    """
+    schema = "model string, penalty double, gamma double, mean_r2 double, best boolean"
+    pts = prep.folds(valid_points(spark, data_dir), k, 42).select("point_id", "features", "target", "fold").cache()
+    picks = pts.orderBy(unit_hash(7, "point_id")).limit(landmarks).select("features").collect()
+    if not picks:
+        empty = [(m, p, g, None, (p, g) == (ps[0], gammas[0])) for m, ps in (("ridge", alphas), ("svr", cs)) for p in ps for g in gammas]
+        return spark.createDataFrame(empty, schema)
+    features = K.KernelFeatures(np.unique(np.array([r[0] for r in picks], dtype=float), axis=0), list(gammas))
+    moments = K.fold_moments(pts, features, k, "target")
+    tubes = K.tube_weights(pts, features, moments, list(cs), list(range(k)), "target")
+    rows, saved = [], []
+    for model, penalties in (("ridge", alphas), ("svr", cs)):
+        scores = {}
+        for p, penalty in enumerate(penalties):
+            for g, gamma in enumerate(gammas):
+                sums = moments[g]
+                fits = tubes[g][p] if model == "svr" else [K.ridge_weights(sums.sum(axis=0) - held, penalty) for held in sums]
+                known = [r2 for held, w in zip(sums, fits) if (r2 := K.r_squared(held, w)) is not None]
+                scores[penalty, gamma] = float(np.mean(known)) if known else None
+        best = max(scores, key=lambda s: -math.inf if scores[s] is None else scores[s])
+        rows += [(model, *setting, r2, setting == best) for setting, r2 in scores.items()]
+        at = gammas.index(best[1])
+        if model == "ridge":
+            final = K.ridge_weights(moments[at].sum(axis=0), best[0])
+        else:
+            alone = K.KernelFeatures(features.landmarks, [best[1]])
+            final = K.tube_weights(pts, alone, [moments[at]], [best[0]], [-1], "target")[0][0, 0]
+        saved.append((model, *best, features.landmarks.tolist(), features.maps[at].tolist(), final.tolist()))
+    spark.createDataFrame(
+        saved, "model string, penalty double, gamma double, landmarks array<array<double>>, map array<array<double>>, weights array<double>"
+    ).write.parquet(work_path(spark, "kernel-models"))
+    pts.unpersist()
+    return spark.createDataFrame(rows, schema)
+
+
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact AUC of feature 0 as a score for y = 1, ties counting one half."""
     pts = valid_points(spark, data_dir).select(F.col("features")[0].alias("s"), "y")

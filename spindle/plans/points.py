@@ -281,11 +281,9 @@ def transpose_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``A^T A`` of the valid points, as a product of entry tables."""
+    """``A^T A`` of the valid points, from their entry table."""
     entries = M.to_entries(valid_points(spark, data_dir))
-    return M.multiply(M.transpose(entries), entries).select(
-        F.col("r").cast("int").alias("r"), F.col("c").cast("int").alias("c"), "value"
-    )
+    return M.gram(entries)
 
 
 def matrix_reduce(spark: SparkSession, data_dir: str) -> DataFrame:

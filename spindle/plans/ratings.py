@@ -132,8 +132,8 @@ def user_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of dense user ids and of distinct movie ids."""
-    clean = _clean(spark, data_dir).cache()
-    users = R.id_stats(R.user_dictionary(clean), "user_index", "user")
+    clean = _clean(spark, data_dir)
+    users = clean.agg(F.count_distinct("user_name").alias("n")).select(*R.dense_id_stats(F.col("n"), "user"))
     movies = R.id_stats(clean.select("movie_id").distinct(), "movie_id", "movie")
     return users.unionByName(movies)
 
