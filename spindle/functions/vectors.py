@@ -1,8 +1,6 @@
 """Vector expressions over ``array<double>`` columns.
 
-With a known width the expressions are unrolled into plain arithmetic on
-``element_at``/``[]`` so they stay inside whole-stage code generation; without one
-they fall back to ``zip_with``/``aggregate`` higher-order functions.
+With a known width they are unrolled into plain arithmetic, which stays inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -11,23 +9,7 @@ from functools import reduce
 from operator import add
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def _c(x) -> Column:
-    return F.col(x) if isinstance(x, str) else x
 
 
 def vsum(terms: list[Column]) -> Column:
     return reduce(add, terms)
-
-
-def sq_dist(a, b, width: int | None = None) -> Column:
-    """Squared Euclidean distance between two arrays or an array and constants."""
-    if isinstance(b, (list, tuple)):
-        return vsum([(_c(a)[i] - F.lit(float(v))) * (_c(a)[i] - F.lit(float(v))) for i, v in enumerate(b)])
-    if width is not None:
-        return vsum([(_c(a)[i] - _c(b)[i]) * (_c(a)[i] - _c(b)[i]) for i in range(width)])
-    return F.aggregate(
-        F.zip_with(_c(a), _c(b), lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, v: s + v
-    )

@@ -28,7 +28,7 @@ from spindle.operators import prep
 from spindle.operators.ordering import prefix_sums
 from spindle.operators.prep import WIDTH
 from spindle.plans.points import valid_points
-from spindle.session import checkpointed, table_source, work_path
+from spindle.session import table_source, work_path
 from spindle.sources.sinks import tuple_line, write_and_reload, write_lines
 
 

@@ -1,7 +1,6 @@
 """Known answers on tiny inline tables, brute-force comparisons and laws."""
 
 import itertools
-import math
 import random
 
 import numpy as np
