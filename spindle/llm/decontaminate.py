@@ -1,16 +1,14 @@
 """Benchmark items that leaked into documents.
 
 A window of an item's length is laid over each place where a document shares a run of five words
-with the benchmark; no other window can be similar to an item.  Each window gets a SimHash of its
-words.  Items whose fingerprint lies within a Hamming radius are found through blocks of the
-fingerprint, and the pairs are verified by the exact weighted similarity of their word shingles.
+with the benchmark; no other window can be similar to an item.  Windows and items are paired through
+their rarest word shingles, which misses no pair that is similar enough, and the pairs are verified by
+the exact weighted similarity of all their shingles.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindle.llm.common import documents, free_name, let, lower_ascii, small, stored, words
@@ -18,11 +16,6 @@ from spindle.session import table_path
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
-#: Fingerprints are compared within this radius.  Texts with a shingle similarity of 0.8 share over
-#: nine tenths of their words, which puts their word fingerprints about 6 bits apart.
-RADIUS = 11
-#: With four blocks of 16 bits, two fingerprints within 11 bits have a block that differs in 2 at most.
-BLOCKS = 4
 
 
 def shingle_hashes(word_list: Column, size: int = SHINGLE_WORDS) -> Column:
@@ -33,29 +26,16 @@ def shingle_hashes(word_list: Column, size: int = SHINGLE_WORDS) -> Column:
     ))
 
 
-def simhash_of_words(word_list: Column) -> Column:
-    """64-bit SimHash of a list of words, each counted as often as it occurs."""
-
-    def vote(hashes: Column) -> Column:
-        def with_bit(b: Column) -> Column:
-            ones = F.aggregate(hashes, F.lit(0), lambda n, h: n + F.call_function("shiftrightunsigned", h, b).bitwiseAND(1).cast("int"))
-            return F.when(2 * ones > F.size(hashes), F.call_function("shiftleft", F.lit(1).cast("long"), b)).otherwise(F.lit(0).cast("long"))
-
-        return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), lambda bits, b: bits.bitwiseOR(with_bit(b)))
-
-    return let(F.transform(word_list, lambda w: F.xxhash64(w)), vote)
-
-
-def _blocks(print_: Column, flips: int) -> Column:
-    """The fingerprint's blocks, each also with up to ``flips`` bits turned over."""
-    width = 64 // BLOCKS
-    masks = [sum(1 << b for b in c) for n in range(flips + 1) for c in combinations(range(width), n)]
+def rarest_shingles(counted: DataFrame, key: str, count: str, total: str) -> DataFrame:
+    """The rows of ``counted`` by which a text must be looked up to find all texts similar to it.
 
-    def turned(b: int) -> Column:
-        own = F.shiftrightunsigned(print_, width * b).bitwiseAND((1 << width) - 1)
-        return F.transform(F.lit(masks), lambda m: F.struct(F.lit(b).alias("block"), own.bitwiseXOR(m.cast("long")).alias("value")))
-
-    return F.flatten(F.array(*map(turned, range(BLOCKS))))
+    Two texts that are similar enough share at least ``LEAST_SIMILARITY`` of either one's shingles.  Ordered
+    from rare to common, their first shared shingle therefore has at most the remaining share before it, in
+    both.  ``counted`` has ``n_items``, the number of items with the shingle; shingles of no item may be left out.
+    """
+    order = Window.partitionBy(key).orderBy(F.desc("n_items"), F.desc("shingle"))
+    before = F.col(total) - F.sum(count).over(order)
+    return counted.withColumn("before", before).filter(F.col("before") < (1 - LEAST_SIMILARITY) * F.col(total) + 1).select(key, "shingle")
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -90,25 +70,24 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     windows = stored(windows.withColumn("window", F.xxhash64("words")), "windows")
     distinct = windows.groupBy("window").agg(F.first("words").alias("words"))
 
-    prints = distinct.select("window", simhash_of_words(F.col("words")).alias("print"))
-    item_prints = item_words.select("item_id", simhash_of_words(F.col("words")).alias("item_print"))
-    index = stored(item_prints.select("item_id", "item_print", F.explode(_blocks(F.col("item_print"), RADIUS // BLOCKS)).alias("b")).select("item_id", "item_print", "b.*"), "blocks")
-    probes = prints.select("window", "print", F.explode(_blocks(F.col("print"), 0)).alias("b")).select("window", "print", "b.*")
-    near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
-    candidates = stored(probes.join(small(index), ["block", "value"]).filter(near).select("window", "item_id").distinct(), "candidates")
-
     def counted(rows: DataFrame, key: str, count: str) -> DataFrame:
         return rows.select(key, F.explode(shingle_hashes(F.col("words"))).alias("shingle")).groupBy(key, "shingle").agg(F.count("*").alias(count))
 
-    in_window, in_item = counted(distinct, "window", "in_window"), counted(item_words, "item_id", "in_item")
+    in_item = stored(counted(item_words, "item_id", "in_item"), "item_shingles")
+    n_items = stored(in_item.groupBy("shingle").agg(F.count("*").alias("n_items")), "shingle_items")
+    item_total = in_item.groupBy("item_id").agg(F.sum("in_item").alias("item_total"))
+    total = distinct.select("window", (F.size("words") - SHINGLE_WORDS + 1).alias("window_total"))
+    # Shingles of no item count in the totals only.
+    in_window = stored(counted(distinct, "window", "in_window").join(small(n_items), "shingle").join(total, "window"), "window_shingles")
+    index = rarest_shingles(in_item.join(n_items, "shingle").join(item_total, "item_id"), "item_id", "in_item", "item_total")
+    probes = rarest_shingles(in_window, "window", "in_window", "window_total")
+    candidates = stored(probes.join(small(stored(index, "index")), "shingle").select("window", "item_id").distinct(), "candidates")
     common = (
         candidates.join(in_window, "window").join(in_item, ["item_id", "shingle"])
-        .groupBy("window", "item_id").agg(F.sum(F.least("in_window", "in_item")).alias("common"))
+        .groupBy("window", "item_id", "window_total").agg(F.sum(F.least("in_window", "in_item")).alias("common"))
     )
-    total = in_window.groupBy("window").agg(F.sum("in_window").alias("window_total"))
-    item_total = in_item.groupBy("item_id").agg(F.sum("in_item").alias("item_total"))
     similarity = F.col("common") / (F.col("window_total") + F.col("item_total") - F.col("common"))
-    matches = common.join(total, "window").join(item_total, "item_id").select("window", "item_id", similarity.alias("similarity"))
+    matches = common.join(item_total, "item_id").select("window", "item_id", similarity.alias("similarity"))
     found = windows.drop("words").join(matches.filter(F.col("similarity") >= LEAST_SIMILARITY), "window")
     best = F.max_by(F.struct("similarity", "first_word", "n_words"), F.struct("similarity", -F.col("first_word"), "n_words"))
     return found.groupBy(*keys, "doc_id", "item_id").agg(best.alias("best")).select(*keys, "doc_id", "item_id", "best.*")

@@ -156,6 +156,16 @@ def test_leaks_are_found_and_clean_documents_stay(spark, odd, empty):
     assert contents(decontaminate.drop_leaks(odd, items)) == contents(odd) and decontaminate.drop_leaks(empty, items).count() == 0
 
 
+def test_leaks_with_a_changed_ending_are_all_found(spark):
+    # 59 words of which the last 6 are replaced: 49 of 61 shingles agree, just above the least similarity.
+    items = [[f"w{i}x{k}" for k in range(59)] for i in range(100)]
+    docs = frame(spark, [(i, " ".join([*w[:53], *(f"new{i}x{k}" for k in range(6))]), "en", "a", 1) for i, w in enumerate(items)])
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id bigint, text string")
+    found = decontaminate.find_leaks(docs, table).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(100)]
+    assert {round(r.similarity, 3) for r in found} == {round(49 / 61, 3)}
+
+
 def test_quality_counts_equal_brute_force(spark, odd, empty):
     texts = [r.text for r in odd.collect()] + ["a b c a b c\n\nx | y\nx | y\r\n", "r s t r s t r s t", "one two"]
     docs = frame(spark, [(i, t, None, None, None) for i, t in enumerate(texts)])
