@@ -1,13 +1,15 @@
 """License notices in texts, found by ordered signature rules.
 
-Each rule is a regular expression over a text's words, a keyword that must occur first, a label and a
-priority.  The rules are written for families of licenses and spelled out for every version.  Where
+Each rule is a regular expression over a text's words, a keyword that a word must begin with, a label and
+a priority.  The rules are written for families of licenses and spelled out for every version.  Where
 detections overlap, one that lies inside another gives way, and of two on the same words the one with
 the higher priority stays.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -85,6 +87,19 @@ FORMS = [
     (r"(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the )?(?:terms of (?:the )?)?", "", 0.9),
     (r"spdx license identifier ", "", 1.0),
 ]
+#: SPDX identifiers as words, where they are not just the words of a label.
+IDENTIFIERS = {
+    "mit-0": "mit 0", "0bsd": "0bsd", "bsd-1-clause": "bsd 1 clause", "bsd-2-clause": "bsd 2 clause", "bsd-3-clause": "bsd 3 clause",
+    "bsd-4-clause": "bsd 4 clause", "boost-1.0": "bsl 1 0", "python-2.0": "(?:python|psf) 2 0", "lppl-1.3": "lppl 1 3[ac]?",
+}
+
+
+def identifier_rules(labels: list[str]) -> list[tuple[str, str]]:
+    """Labels and patterns of SPDX identifiers, also of the later ones in an expression such as "Apache-2.0 OR MIT"."""
+    known = {label: re.sub("[-.]", " ", label) for label in labels} | IDENTIFIERS
+    earlier = "(?:(?:" + "|".join(known.values()) + ")(?: 0)?(?: only| or later)? (?:or|and) )?"
+    # Written out three times, since a look-behind takes no repeated group.
+    return [(label, f"(?<= spdx license identifier {earlier * 3}){name}") for label, name in known.items()]
 
 
 def signature_rules() -> list[tuple[str, str, str, int, float]]:
@@ -101,6 +116,9 @@ def signature_rules() -> list[tuple[str, str, str, int, float]]:
             named += [(label, "cc", f"cc {short}{after}"), (label, "commons", f"creative commons {full}{after}")]
     rules = [(label, keyword, before + name + after, sure) for before, after, sure in FORMS for label, keyword, name in named]
     rules += [(label, keyword, sentence, 0.95) for label, keyword, sentence in SENTENCES]
+    # A family's name without its version is no identifier.
+    unversioned = {label for label, _, _, versions in FAMILIES if "" not in versions}
+    rules += [(label, "spdx", name, 1.0) for label, name in identifier_rules(sorted({label for label, _, _ in named} - unversioned))]
     return [(label, keyword, f"(?<= )(?:{pattern})(?= )", i, sure) for i, (label, keyword, pattern, sure) in enumerate(rules)]
 
 
@@ -128,7 +146,7 @@ def detections(texts: DataFrame) -> DataFrame:
     rules = signature_rules()
     keywords = sorted({r[1] for r in rules})
     table = spark.createDataFrame(rules, "label string, keyword string, pattern string, priority int, sure double")
-    present = F.filter(F.array(*map(F.lit, keywords)), lambda k: F.contains("spaced", F.concat(F.lit(" "), k, F.lit(" "))))
+    present = F.filter(F.array(*map(F.lit, keywords)), lambda k: F.contains("spaced", F.concat(F.lit(" "), k)))
     gated = texts.withColumn("keyword", F.explode(present)).join(F.broadcast(table), "keyword")
     matched = F.expr("regexp_extract_all(spaced, pattern, 0)")
     # The text between the matches tells where each match starts.
@@ -155,8 +173,9 @@ def scan(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", lower_ascii(F.coalesce("text", F.lit(""))).alias("text"))
     keyed = docs.withColumn("row_key", F.xxhash64("text"))
     # A text without these words has no phrase, and one without a keyword no rule: most texts end here.
+    # A version may be joined to the keyword, as in "gplv2".
     hints = "|".join(sorted({r[1] for r in signature_rules()} | {p.split(" ")[0] + _GAP + p.split(" ")[1] for p in PHRASES}))
-    noticed = F.col("text").rlike(rf"(?:^|{_GAP[:-1]})(?:{hints})(?:{_GAP[:-1]}|$)")
+    noticed = F.col("text").rlike(rf"(?:^|{_GAP[:-1]})(?:{hints})(?:v?[0-9]|{_GAP[:-1]}|$)")
     base = stored(keyed.select("doc_id", "row_key", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"), F.when(noticed, words(F.col("text"), WORD)).alias("words")), "words")
     hits = base.filter("words is not null").dropDuplicates(["row_key"])
 

@@ -204,6 +204,19 @@ def test_license_rules_resolve_overlaps(spark, odd, empty):
     assert licenses.scan(odd).count() == 10 and licenses.scan(empty).count() == 0
 
 
+def test_licenses_with_joined_versions_and_identifiers(spark):
+    expected = {
+        "Under GPLv2": "gpl-2", "LGPLv2.1 applies": "lgpl-2.1", "AGPLv3": "agpl-3", "GPLv3+": "gpl-3",
+        "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: ISC": "isc", "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause",
+        "SPDX-License-Identifier: GPL-2.0-or-later": "gpl-2", "SPDX-License-Identifier: EPL-2.0": "epl-2.0", "SPDX-License-Identifier: BSL-1.0": "boost-1.0",
+        "SPDX-License-Identifier: (Apache-2.0 OR MIT)": "apache-2.0,mit", "SPDX-License-Identifier: GPL-2.0-only OR BSD-2-Clause": "bsd-2-clause,gpl-2",
+        "SPDX-License-Identifier: MIT\nimport this and isc": "mit", "Wir gehen mit dem Hund": "",
+    }
+    found = licenses.scan(frame(spark, [(i, t, None, None, None) for i, t in enumerate(expected)])).collect()
+    assert {list(expected)[r.doc_id]: r.labels for r in found} == expected
+    assert all(r.score == 1 for r in found if list(expected)[r.doc_id].startswith("SPDX"))
+
+
 def test_surrogates_keep_kind_and_coreference(spark, odd, empty):
     # All values are made up for the test.
     text = "Mrs Anna Smith, anna@mail.test, +1 (614) 555-8001, 4111111111111111, 10.1.2.3, token = 'a1b2c3d4e5f6a7b8'. Mr Bob Ray."
