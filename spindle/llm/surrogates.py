@@ -13,15 +13,33 @@ from pyspark.sql import functions as F
 
 from spindle.llm.common import documents, let, stored
 
+_IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)"
+_CARD = r"(?<![\d-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-])"
+_SSN = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
+#: What can follow a phone number after a blank and is no further group of it.
+_OTHER = rf"(?!{_IP}|{_CARD}(?! \d)|{_SSN}|\d{{3}}-\d{{3}}-\d{{4}}(?!\w))"
+#: A phone number ends with a whole group, not within digits joined by dots or hyphens.
+_END = r"(?!\w|[.-]\d)"
+_PHONES = [
+    # North America, with the country code
+    r"(?<![\w+])(?<!\d[.-])\+?1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}",
+    # other countries, in groups of any length
+    r"(?<!\w)\+(?=(?:[ ().-]{0,3}\d){8})\d{1,3}[ .-]?(?:\(0\) ?)?\(?\d{1,12}\)?(?:[ .]" + _OTHER + r"\d{2,12}|-\d{1,12}){0,5}",
+    # national, in short groups
+    r"(?<![\w+])(?=(?:[ ().+-]{0,3}\d){9})\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .]" + _OTHER + r"\d{2,4}|-\d{1,4}){1,5}",
+    r"\(\d{3}\) ?\d{3}-?\d{4}",
+    # national, unbroken or after an area code; ten digits from 1 on are left, as they are mostly times in seconds
+    r"(?<![\w+])(?<!\d[.-])(?:[2-9]\d{9}|0\d{8,11}|(?:0\d{2,4}[ /-]|\(0\d{1,4}\) ?)\d{5,8}|\d{3}[ -]\d{7})",
+]
 #: Kinds of values in the order in which they are looked for.  No part can backtrack over a long run of letters.
 PATTERNS = {
     "email": r"(?<![\w.+%-])[\w.+%-]++@[\w-]++(?:\.[\w-]++)+",
     "secret": r"""(?i:\b(?:token|secret|password|passwd|api[_-]?key)\b\s?[=:]\s?["']?)[\w+/=-]{8,}+|\b(?:AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36})\b""",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?\b",
-    "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
-    "card": r"(?<![\d-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-])",
-    "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\w+])(?=(?:[ ().+-]{0,3}\d){9})\+?\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]\d{2,4}){1,4}(?!\w)|\(\d{3}\) ?\d{3}-\d{4}(?!\w)",
+    "ip": _IP,
+    "card": _CARD,
+    "ssn": _SSN,
+    "phone": f"(?:{'|'.join(_PHONES)}){_END}",
     "name": r"\b(?:Mr|Mrs|Ms|Herr|Frau|Monsieur|Madame|Señor|Señora)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?|(?:Господин|Госпожа|г-н|г-жа) \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())

@@ -231,6 +231,21 @@ def test_surrogates_keep_kind_and_coreference(spark, odd, empty):
     assert surrogates.replace_private(odd, "key").filter("n_replaced > 0").count() == 0 and surrogates.replace_private(empty, "key").count() == 0
 
 
+def test_phone_numbers_are_replaced_whole(spark):
+    # All numbers are made up for the test.
+    phones = [
+        "+15551234567", "5551234567", "+49 30 1234567", "+49 (0)30 1234567", "+49 30 1234-0", "+44 20 7946 0958", "030 1234567", "(555) 123-4567",
+        "01 23 45 67 89", "555-123-4567",
+    ]
+    after = ["192.168.10.20", "4111 1111 1111 1111", "555-123-4568", "is mine."]
+    cases = [(p, a) for p in phones for a in after] + [("+1 (555) 123-4567", a) for a in after]
+    out = surrogates.replace_private(frame(spark, [(i, f"Call {p} {a}", None, None, None) for i, (p, a) in enumerate(cases)]), "key").collect()
+    assert {r.doc_id: r.n_replaced for r in out} == {i: 1 if a == "is mine." else 2 for i, (_, a) in enumerate(cases)}
+    assert not [r.text for r in out if cases[r.doc_id][0] in r.text or cases[r.doc_id][1] in r.text.replace("is mine.", "")]
+    plain = "In 1700000000 seconds, 12345 of 3.5551234567 or 2024."
+    assert surrogates.replace_private(frame(spark, [(1, plain, None, None, None)]), "key").first().text == plain
+
+
 def test_compression_scores_separate_texts_not_seen(spark, odd, empty):
     rows = [(i, sentence("en", 200, i) if i % 2 else " ".join(f"{w}###" for w in sentence("de", 200, i).split()), None, None, None) for i in range(200)]
     docs, labels = frame(spark, rows), spark.createDataFrame([(i, i % 2) for i in range(150)], "doc_id bigint, quality int")
