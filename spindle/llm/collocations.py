@@ -38,7 +38,8 @@ GROUP_WORDS = 2_000_000
 _BREAK = b"."
 _SEPARATORS = bytes.maketrans(b",;:!?\n\v\f\r\t", b"......... ")
 _BLOCK = 1 << 20
-_FLUSH = 1 << 22
+#: A task passes its counts on when it holds so many keys.
+_FLUSH = 1 << 20
 _ROOT = -2
 _FREE = -1
 #: Parents with more children than this are placed one by one.
