@@ -4,7 +4,8 @@ Phrases of up to four words are found level by level.  The phrases known so far
 trie that every task gets.  A task holds its texts as word numbers and moves the trie states of all
 positions on by one word at a time; the states that accept are counted by state and summed over the
 tasks.  A phrase can only be frequent if both phrases without its first or last word are, so only
-positions where both are found give phrases for the next level.
+positions where both are found give phrases for the next level.  Pairs of words are so many that they
+are first counted by a hash; only those whose hash comes up often enough can be frequent.
 
 A null language is ``und``; null texts are empty.  Words are compared after lower-casing A-Z.
 The words and phrases with ``least`` occurrences must fit in the memory of the driver and of each
@@ -40,6 +41,9 @@ _SEPARATORS = bytes.maketrans(b",;:!?\n\v\f\r\t", b"......... ")
 _BLOCK = 1 << 20
 #: A task passes its counts on when it holds so many keys.
 _FLUSH = 1 << 20
+#: Pairs are counted first in so many buckets, which are summed in blocks.
+_BUCKET_BITS = 24
+_BUCKET_BLOCK = 1 << 13
 _ROOT = -2
 _FREE = -1
 #: Parents with more children than this are placed one by one.
@@ -181,21 +185,62 @@ def encode(docs: DataFrame, numbers: dict[str, dict[bytes, int]]) -> DataFrame:
     return docs.mapInPandas(number, "words binary")
 
 
+def _pair_buckets(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    mixed = first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + second.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return (mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)
+
+
+def busy_buckets(texts: DataFrame, n_words: int, least: int) -> np.ndarray:
+    """Which buckets hold ``least`` pairs of neighbouring words or more (255 at most are asked for).
+
+    Every task sends one byte a bucket, and only one bit a bucket reaches the driver.
+    """
+    enough = min(least, 255)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = np.zeros(1 << _BUCKET_BITS, np.uint8)
+        for batch in batches:
+            for data in batch["words"]:
+                text = np.frombuffer(data, np.int32)
+                at = np.flatnonzero((text[:-1] < n_words) & (text[1:] < n_words))
+                bucket, n = np.unique(_pair_buckets(text[at], text[at + 1]), return_counts=True)
+                table[bucket] = np.minimum(table[bucket] + n, enough)
+        for block, counts in enumerate(table.reshape(-1, _BUCKET_BLOCK)):
+            if counts.any():
+                yield pd.DataFrame({"block": [block], "counts": [counts.tobytes()]})
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, data in zip(batch["block"], batch["counts"], strict=True):
+                counts = np.frombuffer(data, np.uint8)
+                sums[block] = np.minimum(sums.get(block, 0) + counts.astype(np.uint16), enough)
+        for block, counts in sums.items():
+            yield pd.DataFrame({"block": [block], "busy": [np.packbits(counts >= enough).tobytes()]})
+
+    blocks = texts.mapInPandas(count, "block int, counts binary").repartition("block").mapInPandas(add, "block int, busy binary")
+    busy = np.zeros(((1 << _BUCKET_BITS) // _BUCKET_BLOCK, _BUCKET_BLOCK // 8), np.uint8)
+    for row in blocks.collect():
+        busy[row.block] = np.frombuffer(row.busy, np.uint8)
+    return busy.reshape(-1)
+
+
 def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     found, at = np.unique(np.concatenate(keys), return_inverse=True)
     return found, np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)
 
 
-def scan(texts: DataFrame, trie: PhraseTrie, length: int, least: int) -> DataFrame:
+def scan(texts: DataFrame, trie: PhraseTrie, length: int, least: int, busy: np.ndarray | None = None) -> DataFrame:
     """One pass over the encoded texts with the trie's phrases of ``length`` words.
 
     Rows with ``longer`` false have a state and its occurrences ``n``.  The others have a state and the
     word that may follow it, packed in ``key``, where that longer phrase occurs ``least`` times or more.
+    Pairs outside the ``busy`` buckets are passed over.
     """
-    held = texts.sparkSession.sparkContext.broadcast(trie)
+    held = texts.sparkSession.sparkContext.broadcast((trie, busy))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = held.value
+        own, bits = held.value
         accepted = np.zeros(len(own.check), np.int64)
         keys: list[np.ndarray] = [np.empty(0, np.int64)]
         counts: list[np.ndarray] = [np.empty(0, np.int64)]
@@ -207,7 +252,12 @@ def scan(texts: DataFrame, trie: PhraseTrie, length: int, least: int) -> DataFra
                 if length < MOST_WORDS:
                     # The phrase that begins one word later is known too.
                     both = np.flatnonzero(np.diff(at) == 1)
-                    key, n = np.unique(state[both].astype(np.int64) << 32 | text[at[both] + length], return_counts=True)
+                    start, word = state[both].astype(np.int64), text[at[both] + length]
+                    if bits is not None:
+                        bucket = _pair_buckets(start, word)
+                        frequent = bits[bucket >> 3] >> (7 - (bucket & 7)).astype(np.uint8) & 1 > 0
+                        start, word = start[frequent], word[frequent]
+                    key, n = np.unique(start << 32 | word, return_counts=True)
                     keys.append(key)
                     counts.append(n)
                     if sum(map(len, keys)) > 2 * _FLUSH:
@@ -235,8 +285,9 @@ def mine_group(docs: DataFrame, frequent: pd.DataFrame, least: int) -> DataFrame
         numbers.setdefault(lang, {})[bytes(word)] = i
     texts = stored(encode(docs, numbers), "encoded")
     trie, levels = PhraseTrie(len(frequent)), []
+    busy = busy_buckets(texts, len(frequent), least)
     for length in range(1, MOST_WORDS + 1):
-        found = stored(scan(texts, trie, length, least), "phrases")
+        found = stored(scan(texts, trie, length, least, busy if length == 1 else None), "phrases")
         if length > 1:
             levels.append(found.filter("not longer").select("key", "n"))
         if length < MOST_WORDS:
