@@ -48,6 +48,8 @@ _ROOT = -2
 _FREE = -1
 #: Parents with more children than this are placed one by one.
 _CROWD = 32
+#: So many places are tried for each of them before the arrays grow; more keep the arrays short.
+_TRIES = 2048
 
 
 def tokens(text: bytes) -> Iterator[list[bytes]]:
@@ -114,17 +116,19 @@ class PhraseTrie:
         heads, starts, sizes = np.unique(parents, return_index=True, return_counts=True)
         for i in np.flatnonzero(sizes > _CROWD)[np.argsort(-sizes[sizes > _CROWD], kind="stable")]:
             own = words[starts[i] : starts[i] + sizes[i]]
-            tries = rng.integers(self.n_words, len(self.check) - self.n_words, 16)
-            free = (self.check[tries[:, None] + own] == _FREE).all(axis=1)
-            if free.any():
-                base = tries[free.argmax()]
+            tries = rng.integers(self.n_words, len(self.check) - self.n_words, _TRIES)
+            # Most places fail at one of the first words.
+            for word in own:
+                tries = tries[self.check[tries + word] == _FREE]
+            if len(tries):
+                base = tries[0]
             else:
                 base = len(self.check) - self.n_words
                 self._grow(self.n_words)
             self._place(np.full(len(own), heads[i]), own, np.full(len(own), base))
         left = np.repeat(sizes <= _CROWD, sizes)
         parents, words = parents[left], words[left]
-        self._grow(3 * len(parents))
+        self._grow(2 * len(parents))
         while len(parents):
             _, group = np.unique(parents, return_inverse=True)
             bases = rng.integers(self.n_words, len(self.check) - self.n_words, group.max() + 1)[group]
