@@ -41,9 +41,12 @@ _SEPARATORS = bytes.maketrans(b",;:!?\n\v\f\r\t", b"......... ")
 _BLOCK = 1 << 20
 #: A task passes its counts on when it holds so many keys.
 _FLUSH = 1 << 20
-#: Pairs are counted first in so many buckets, which are summed in blocks.
-_BUCKET_BITS = 24
+#: Pairs are counted first in buckets, one for about four words of text but no more than this (one byte
+#: each in a task).  With more text, more rare pairs share a bucket and are counted like frequent ones.
+_MOST_BUCKET_BITS = 27
+#: Buckets are summed in blocks of so many, and sent in so many blocks at once.
 _BUCKET_BLOCK = 1 << 13
+_BLOCKS_SENT = 128
 _ROOT = -2
 _FREE = -1
 #: Parents with more children than this are placed one by one.
@@ -189,41 +192,42 @@ def encode(docs: DataFrame, numbers: dict[str, dict[bytes, int]]) -> DataFrame:
     return docs.mapInPandas(number, "words binary")
 
 
-def _pair_buckets(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+def _pair_buckets(first: np.ndarray, second: np.ndarray, bits: int) -> np.ndarray:
     mixed = first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + second.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return (mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)
+    return (mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def busy_buckets(texts: DataFrame, n_words: int, least: int) -> np.ndarray:
-    """Which buckets hold ``least`` pairs of neighbouring words or more (255 at most are asked for).
+def busy_buckets(texts: DataFrame, n_words: int, bits: int, least: int) -> np.ndarray:
+    """Which of 2 to the power ``bits`` buckets hold ``least`` pairs of neighbouring words or more (255 at most are asked for).
 
     Every task sends one byte a bucket, and only one bit a bucket reaches the driver.
     """
     enough = min(least, 255)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = np.zeros(1 << _BUCKET_BITS, np.uint8)
+        table = np.zeros(1 << bits, np.uint8)
         for batch in batches:
             for data in batch["words"]:
                 text = np.frombuffer(data, np.int32)
                 at = np.flatnonzero((text[:-1] < n_words) & (text[1:] < n_words))
-                bucket, n = np.unique(_pair_buckets(text[at], text[at + 1]), return_counts=True)
+                bucket, n = np.unique(_pair_buckets(text[at], text[at + 1], bits), return_counts=True)
                 table[bucket] = np.minimum(table[bucket] + n, enough)
-        for block, counts in enumerate(table.reshape(-1, _BUCKET_BLOCK)):
-            if counts.any():
-                yield pd.DataFrame({"block": [block], "counts": [counts.tobytes()]})
+        table = table.reshape(-1, _BUCKET_BLOCK)
+        filled = np.flatnonzero(table.any(axis=1))
+        for at in range(0, len(filled), _BLOCKS_SENT):
+            blocks = filled[at : at + _BLOCKS_SENT]
+            yield pd.DataFrame({"block": blocks, "counts": [table[i].tobytes() for i in blocks]})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, data in zip(batch["block"], batch["counts"], strict=True):
                 counts = np.frombuffer(data, np.uint8)
-                sums[block] = np.minimum(sums.get(block, 0) + counts.astype(np.uint16), enough)
-        for block, counts in sums.items():
-            yield pd.DataFrame({"block": [block], "busy": [np.packbits(counts >= enough).tobytes()]})
+                sums[block] = np.minimum(sums.get(block, 0) + counts.astype(np.uint16), enough).astype(np.uint8)
+        yield pd.DataFrame({"block": list(sums), "busy": [np.packbits(counts >= enough).tobytes() for counts in sums.values()]})
 
     blocks = texts.mapInPandas(count, "block int, counts binary").repartition("block").mapInPandas(add, "block int, busy binary")
-    busy = np.zeros(((1 << _BUCKET_BITS) // _BUCKET_BLOCK, _BUCKET_BLOCK // 8), np.uint8)
+    busy = np.zeros(((1 << bits) // _BUCKET_BLOCK, _BUCKET_BLOCK // 8), np.uint8)
     for row in blocks.collect():
         busy[row.block] = np.frombuffer(row.busy, np.uint8)
     return busy.reshape(-1)
@@ -244,7 +248,7 @@ def scan(texts: DataFrame, trie: PhraseTrie, length: int, least: int, busy: np.n
     held = texts.sparkSession.sparkContext.broadcast((trie, busy))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, bits = held.value
+        own, buckets = held.value
         accepted = np.zeros(len(own.check), np.int64)
         keys: list[np.ndarray] = [np.empty(0, np.int64)]
         counts: list[np.ndarray] = [np.empty(0, np.int64)]
@@ -257,9 +261,9 @@ def scan(texts: DataFrame, trie: PhraseTrie, length: int, least: int, busy: np.n
                     # The phrase that begins one word later is known too.
                     both = np.flatnonzero(np.diff(at) == 1)
                     start, word = state[both].astype(np.int64), text[at[both] + length]
-                    if bits is not None:
-                        bucket = _pair_buckets(start, word)
-                        frequent = bits[bucket >> 3] >> (7 - (bucket & 7)).astype(np.uint8) & 1 > 0
+                    if buckets is not None:
+                        bucket = _pair_buckets(start, word, (8 * len(buckets)).bit_length() - 1)
+                        frequent = buckets[bucket >> 3] >> (7 - (bucket & 7)).astype(np.uint8) & 1 > 0
                         start, word = start[frequent], word[frequent]
                     key, n = np.unique(start << 32 | word, return_counts=True)
                     keys.append(key)
@@ -282,14 +286,15 @@ def scan(texts: DataFrame, trie: PhraseTrie, length: int, least: int, busy: np.n
 def mine_group(docs: DataFrame, frequent: pd.DataFrame, least: int) -> DataFrame:
     """``lang``, ``words`` and occurrences ``a`` of the phrases of two to four of the ``frequent`` words.
 
-    ``frequent`` has ``lang`` and ``word``, all of them and no more than fit in memory.
+    ``frequent`` has ``lang``, ``word`` and ``n``: all of them, and no more than fit in memory.
     """
     numbers: dict[str, dict[bytes, int]] = {}
     for i, (lang, word) in enumerate(zip(frequent["lang"], frequent["word"], strict=True)):
         numbers.setdefault(lang, {})[bytes(word)] = i
     texts = stored(encode(docs, numbers), "encoded")
     trie, levels = PhraseTrie(len(frequent)), []
-    busy = busy_buckets(texts, len(frequent), least)
+    bits = min(max(int(frequent["n"].sum() // 4).bit_length(), _BUCKET_BLOCK.bit_length() - 1), _MOST_BUCKET_BITS)
+    busy = busy_buckets(texts, len(frequent), bits, least)
     for length in range(1, MOST_WORDS + 1):
         found = stored(scan(texts, trie, length, least, busy if length == 1 else None), "phrases")
         if length > 1:
@@ -360,7 +365,7 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFra
     frequent = words.filter(F.col("n") >= least)
     sizes = dict(frequent.groupBy("lang").count().collect())
     groups = [
-        mine_group(texts, frequent.filter(F.col("lang").isin(langs)).select("lang", "word").toPandas(), least) for langs in language_groups(sizes)
+        mine_group(texts, frequent.filter(F.col("lang").isin(langs)).select("lang", "word", "n").toPandas(), least) for langs in language_groups(sizes)
     ]
     singles = frequent.select("lang", F.array(F.col("word").cast("string")).alias("words"), F.col("n").alias("a"))
     phrases = stored(reduce(DataFrame.unionByName, groups, singles), "phrases")
