@@ -3,10 +3,15 @@
 Products of entry tables are joins on the shared index followed by a grouped
 sum; decompositions of a tall ``n x d`` table reduce it to the ``d x d`` Gram or
 covariance matrix in one distributed aggregate and solve only that on the driver.
+Wide sparse tables are decomposed without that matrix, by passes that multiply it
+with a few vectors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -146,10 +151,139 @@ def svd(df: DataFrame, k: int, width: int = WIDTH, col: str = "features", rcond:
     return s[keep], v[:, keep]
 
 
-def matrix_rows(matrix: np.ndarray, values: np.ndarray, value_name: str, entry_name: str):
-    """Rows ``(component, feature, value, entry)`` of a d x k factor, components 1-based."""
-    return [
-        (k + 1, j, float(values[k]), float(matrix[j, k]))
-        for k in range(matrix.shape[1])
-        for j in range(matrix.shape[0])
-    ]
+#: Columns of the random start of a sparse decomposition beyond those asked for, and the most passes.
+_EXTRA, _MOST_PASSES = 11, 60
+#: A component is found once it fails its equation by no more than this share of its squared value.
+_TOLERANCE = 1e-3
+#: Entries multiplied at once, and columns whose sums are added up together.
+_ENTRIES, _COLUMN_BLOCK = 1 << 17, 1 << 10
+
+
+@dataclass
+class SparseSvd:
+    """Singular values (descending) and right vectors; row ``c`` of ``vectors`` belongs to ``columns[c]``."""
+
+    values: np.ndarray
+    vectors: np.ndarray
+    columns: np.ndarray
+
+
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows of a sparse matrix in pieces of bounded size: the rows, and each entry's row, column and value."""
+    for batch in batches:
+        sizes = batch["cols"].map(len).to_numpy()
+        piece = (np.cumsum(sizes) - sizes) // _ENTRIES
+        for _, at in pd.Series(np.arange(len(batch))).groupby(piece):
+            rows = batch.iloc[at]
+            yield rows, np.repeat(np.arange(len(rows)), sizes[at]), np.concatenate([*rows["cols"]]), np.concatenate([*rows["vals"]])
+
+
+def _product(row: np.ndarray, col: np.ndarray, val: np.ndarray, n_rows: int, factor: np.ndarray) -> np.ndarray:
+    return np.stack([np.bincount(row, val * factor[col, c], n_rows) for c in range(factor.shape[1])], axis=1)
+
+
+def gram_product(rows: DataFrame, factor: np.ndarray) -> np.ndarray:
+    """``A^T A x`` for a dense ``x`` with as many rows as ``A`` has columns, in one pass over the rows of ``A``.
+
+    A row is multiplied where it lies.  Each task adds up its share of every column, so a column that
+    most rows fill is no task's burden, and the shares are summed by blocks of columns.
+    """
+    held = rows.sparkSession.sparkContext.broadcast(factor)
+
+    def share(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        x = held.value
+        total = np.zeros_like(x)
+        for piece, row, col, val in _slices(batches):
+            y = _product(row, col, val, len(piece), x)
+            total += _product(col, row, val, len(x), y)
+        for block in range(0, len(total), _COLUMN_BLOCK):
+            yield pd.DataFrame({"block": [block], "sums": [total[block : block + _COLUMN_BLOCK].tobytes()]})
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, data in zip(batch["block"], batch["sums"], strict=True):
+                sums[block] = sums.get(block, 0) + np.frombuffer(data)
+        yield pd.DataFrame({"block": list(sums), "sums": [x.tobytes() for x in sums.values()]})
+
+    schema = "block int, sums binary"
+    out = np.zeros_like(factor)
+    for part in rows.select("cols", "vals").mapInPandas(share, schema).repartition("block").mapInPandas(add, schema).collect():
+        found = np.frombuffer(part.sums).reshape(-1, factor.shape[1])
+        out[part.block : part.block + len(found)] = found
+    return out
+
+
+def product_lengths(rows: DataFrame, factor: np.ndarray) -> np.ndarray:
+    """The length of each column of ``A x``; unlike the roots of ``x^T A^T A x``, exact down to rounding errors."""
+    held = rows.sparkSession.sparkContext.broadcast(factor)
+
+    def squares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(held.value.shape[1])
+        for piece, row, col, val in _slices(batches):
+            total += (_product(row, col, val, len(piece), held.value) ** 2).sum(axis=0)
+        yield pd.DataFrame({"c": np.arange(len(total)), "square": total})
+
+    found = rows.select("cols", "vals").mapInPandas(squares, "c int, square double").groupBy("c").agg(F.sum("square").alias("square"))
+    return np.sqrt([r.square for r in found.orderBy("c").collect()])
+
+
+def sparse_rows(entries: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """One row ``i, cols, vals`` per row of the matrix, with columns renumbered from 0, and their names ``j`` in order.
+
+    The names of all columns must fit in memory; there may be any number of rows.
+    """
+    names = np.array([r.j for r in entries.select("j").distinct().orderBy("j").collect()])
+    number = entries.sparkSession.createDataFrame(pd.DataFrame({"j": names, "col": np.arange(len(names), dtype=np.int32)}), f"j {entries.schema['j'].dataType.simpleString()}, col int")
+    cells = entries.join(F.broadcast(number), "j").groupBy("i").agg(F.collect_list(F.struct("col", "v")).alias("cells"))
+    return cells.select("i", F.col("cells.col").alias("cols"), F.col("cells.v").cast("array<double>").alias("vals")), names
+
+
+def sparse_svd(rows: DataFrame, columns: np.ndarray, k: int, rcond: float = 1e-9, seed: int = 7) -> SparseSvd:
+    """The ``k`` largest singular values of a tall sparse matrix and their right vectors, by block Lanczos steps.
+
+    ``rows`` and ``columns`` come from ``sparse_rows``; store the rows first, as every step reads them.
+    Each step multiplies the newest directions by ``A^T A`` and looks for the best vectors among all
+    directions so far, until all ``k`` satisfy their equation.  The driver holds a dense table of the
+    columns by the directions, which are 16 a step for ``k`` = 5.  Entries must be finite.
+    """
+    n = len(columns)
+    width = min(n, k + _EXTRA)
+    if not n:
+        return SparseSvd(np.zeros(0), np.zeros((0, 0)), columns)
+    new = np.linalg.qr(np.random.default_rng(seed).standard_normal((n, width)))[0]
+    basis, image = np.zeros((n, 0)), np.zeros((n, 0))
+    for _ in range(_MOST_PASSES):
+        product = gram_product(rows, new)
+        basis, image = np.hstack([basis, new]), np.hstack([image, product])
+        small = basis.T @ image
+        squares, mix = np.linalg.eigh((small + small.T) / 2)
+        squares, mix = squares[::-1][:k], mix[:, ::-1][:, :k]
+        miss = np.linalg.norm(image @ mix - basis @ mix * squares, axis=0)
+        if (miss <= _TOLERANCE * np.maximum(squares, rcond**2 * squares[0])).all():
+            break
+        # Twice, as one projection leaves rounding errors along the old directions.
+        for _ in range(2):
+            product = product - basis @ (basis.T @ product)
+        left, size, _ = np.linalg.svd(product, full_matrices=False)
+        new = left[:, size > 1e-10 * max(squares[0], 1e-300)][:, : n - basis.shape[1]]
+        if not new.shape[1]:
+            break
+    vectors = basis @ mix
+    values = product_lengths(rows, vectors)
+    keep = values > rcond * values[0]
+    return SparseSvd(values[keep], orient(vectors[:, keep]), columns)
+
+
+def left_factor(rows: DataFrame, found: SparseSvd) -> DataFrame:
+    """``i, component, u``: each row's entry in every left singular vector."""
+    held = rows.sparkSession.sparkContext.broadcast(found.vectors / found.values)
+    k = len(found.values)
+
+    def multiply_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for piece, row, col, val in _slices(batches):
+            u = _product(row, col, val, len(piece), held.value)
+            yield pd.DataFrame({"i": np.repeat(piece["i"].to_numpy(), k), "component": np.tile(np.arange(1, k + 1), len(piece)), "u": u.ravel()})
+
+    schema = f"i {rows.schema['i'].dataType.simpleString()}, component int, u double"
+    return rows.mapInPandas(multiply_rows, schema) if k else rows.sparkSession.createDataFrame([], schema)

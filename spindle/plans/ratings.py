@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from spindle.functions.hashing import unit_hash, unit_hash_sql
+from spindle.operators import matrix as M
 from spindle.operators import recommend as R
 from spindle.operators.ordering import top_k_per_group
 from spindle.session import checkpointed, table_source, work_path
-from spindle.sources.sinks import tuple_line, write_and_reload, write_lines
+from spindle.sources.sinks import tuple_line, write_and_reload, write_lines, write_table
 from spindle.sources.tables import read_table
 from spindle.streaming.ratings_upsert import run_upsert
 
@@ -175,6 +176,25 @@ def movie_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.pair_similarity(_current(spark, data_dir))
 
 
+def ratings_svd(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k strongest components of the user-by-movie matrix; each user's side is written beside it.
+
+    Absent ratings are 0.  A component is a pattern of taste: movies, and users, can be compared by
+    their few values instead of all ratings.
+    """
+    out = work_path(spark, "ratings-svd")
+    current = _current(spark, data_dir).select(F.col("user_name").alias("i"), F.col("movie_id").alias("j"), F.col("rating").alias("v"))
+    rows, movies = M.sparse_rows(checkpointed(current))
+    rows = write_and_reload(spark, rows, f"{out}/rows")
+    found = M.sparse_svd(rows, movies, k)
+    users = M.left_factor(rows, found).select(F.col("i").alias("user_name"), "component", "u")
+    write_table(users, f"{out}/users")
+    values = [
+        (c + 1, int(movie), float(s), float(v)) for c, s in enumerate(found.values) for movie, v in zip(movies, found.vectors[:, c], strict=True)
+    ]
+    return spark.createDataFrame(values, "component int, movie_id int, singular_value double, v double")
+
+
 def _fit_encoded(spark: SparkSession, data_dir: str, **als_args):
     clean = _clean(spark, data_dir)
     dictionary = R.user_dictionary(clean).cache()
