@@ -57,6 +57,21 @@ def test_apriori_equals_fp_growth_on_random_baskets(spark):
         assert fp == ap
 
 
+def test_candidate_counts_in_blocks_and_rounds(spark, monkeypatch):
+    """Counts on bits equal set tests, whatever the blocks, and for candidates of any size."""
+    monkeypatch.setattr(P, "BROADCAST_CANDIDATES", 7)
+    monkeypatch.setattr(P, "_BITS_HELD", 1 << 8)
+    rng = np.random.default_rng(5)
+    baskets = [sorted({str(i) for i in rng.geometric(0.2, rng.integers(1, 12))}) for _ in range(700)]
+    candidates = [["1"], ["1", "2"], ["1", "nowhere"], ["2", "3", "4"], ["1", "2", "3", "4"], *([str(i), str(i + 1)] for i in range(3, 40))]
+    b = spark.createDataFrame(list(enumerate(baskets)), "basket_id long, items array<string>")
+    c = spark.createDataFrame([(x,) for x in candidates], "items array<string>")
+    got = {tuple(r["items"]): r["freq"] for r in P.count_candidates(c, b).collect()}
+    assert got == {tuple(x): sum(set(x) <= set(y) for y in baskets) for x in candidates}
+    assert {r["freq"] for r in P.count_candidates(c, b.filter("1 = 0")).collect()} == {0}
+    assert P.count_candidates(c.filter("1 = 0"), b).count() == 0
+
+
 def test_candidates_and_rules_against_brute_force(spark):
     rng = random.Random(5)
     lines = [" ".join(str(rng.randint(1, 8)) for _ in range(rng.randint(1, 6))) for _ in range(200)]
