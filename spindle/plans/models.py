@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
@@ -13,7 +14,7 @@ from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import StringIndexer, VectorIndexer
+from pyspark.ml.feature import StandardScaler, StringIndexer, VectorIndexer
 from pyspark.ml.regression import DecisionTreeRegressor, IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pyspark.sql.window import Window
 
 from spindle.functions.hashing import unit_hash
 from spindle.functions.vectors import vsum
+from spindle.operators import evaluation
 from spindle.operators import kernels as K
 from spindle.operators import learners as L
 from spindle.operators import matrix as M
@@ -360,6 +362,44 @@ def classifier_cross_validation(spark: SparkSession, data_dir: str, k: int = 5)
     return spark.createDataFrame(rows, "learner string, fold int, n_test bigint, accuracy double")
 
 
+def _logistic_fit(c: float):
+    """L2 logistic regression with inverse strength c, on features standardised by the rows it is fitted on."""
+    def fit(train: DataFrame) -> PipelineModel:
+        n = train.count()
+        # The scaler divides by the sample deviation, the penalty is meant for the population's.
+        penalty = max(n - 1, 1) / (c * n * n)
+        scaler = StandardScaler(inputCol="vec", outputCol="scaled", withMean=True, withStd=True)
+        logistic = LogisticRegression(featuresCol="scaled", labelCol="y", regParam=penalty, elasticNetParam=0.0,
+                                      standardization=False, maxIter=1000, tol=1e-9)
+        return Pipeline(stages=[scaler, logistic]).fit(train)
+
+    return fit
+
+
+def classifier_settings() -> dict[tuple, Callable[[DataFrame], Transformer]]:
+    """Trees, forests and logistic regressions by (learner, trees, depth, c)."""
+    found = {}
+    for depth in (4, 5, 20):
+        found["tree", None, depth, None] = DecisionTreeClassifier(
+            featuresCol="vec", labelCol="y", impurity="gini", maxDepth=depth, seed=42).fit
+    for trees in (1, 10, 20):
+        for depth in (4, 20):
+            found["forest", trees, depth, None] = RandomForestClassifier(
+                featuresCol="vec", labelCol="y", impurity="gini", numTrees=trees, maxDepth=depth, subsamplingRate=1.0,
+                bootstrap=True, featureSubsetStrategy="sqrt", seed=42).fit
+    return found | {("logistic", None, None, c): _logistic_fit(c) for c in (100.0, 1.0, 0.01)}
+
+
+def classifier_grid_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Mean held-out accuracy of every classifier setting; the best one is fitted on all points and saved."""
+    pts = prep.folds(_vectors(spark, data_dir), k, 42).cache()
+    found = evaluation.grid_search(pts, classifier_settings(), evaluation.accuracy("y"))
+    if found.model is not None:
+        found.model.write().save(work_path(spark, "best-classifier"))
+    rows = [(*setting, mean, setting == found.best) for setting, mean in found.means.items()]
+    return spark.createDataFrame(rows, "learner string, n_trees int, max_depth int, c double, mean_accuracy double, best boolean")
+
+
 def _vote(cols: list[str]):
     """Hard majority vote of 0/1 prediction columns; a tie goes to 0."""
     ones = vsum([F.col(c) for c in cols])

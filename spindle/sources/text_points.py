@@ -24,7 +24,7 @@ from spindle.sources.sinks import write_and_reload
 NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
-def _number(text: Column) -> Column:
+def finite_number(text: Column) -> Column:
     """The text as a finite double, or NULL."""
     value = F.when(text.rlike(NUMBER), text.cast("double"))
     return F.when(F.abs(value) < float("inf"), value)
@@ -34,7 +34,7 @@ def _sparse_values(terms: Column, width: int) -> Column:
     """``index:value`` terms as a dense array; NULL when a term is malformed, repeated or out of range."""
     parsed = F.transform(terms, lambda t: F.struct(
         F.when(t.rlike(r"^\d{1,9}:"), F.substring_index(t, ":", 1).cast("int")).alias("i"),
-        _number(F.regexp_replace(t, r"^\d+:", "")).alias("v"),
+        finite_number(F.regexp_replace(t, r"^\d+:", "")).alias("v"),
     ))
     sound = F.forall(parsed, lambda t: F.coalesce(t["i"].between(1, width) & t["v"].isNotNull(), F.lit(False)))
     once = F.size(F.array_distinct(F.transform(parsed, lambda t: t["i"]))) == F.size(parsed)
@@ -50,10 +50,10 @@ def _fields(layout: str, width: int) -> tuple[Column, Column]:
     if layout in ("comma", "pipe"):
         outer, inner = {"comma": (",", " "), "pipe": (r"\|", ",")}[layout]
         halves = F.split(line, outer, 2)
-        return halves[0], F.transform(F.split(F.get(halves, F.lit(1)), inner), _number)
+        return halves[0], F.transform(F.split(F.get(halves, F.lit(1)), inner), finite_number)
     if layout == "tab":
         parts = F.split(line, "\t")
-        return F.element_at(parts, -1), F.transform(F.slice(parts, 1, F.size(parts) - 1), _number)
+        return F.element_at(parts, -1), F.transform(F.slice(parts, 1, F.size(parts) - 1), finite_number)
     if layout == "libsvm":
         parts = F.split(line, " ")
         return parts[0], _sparse_values(F.slice(parts, 2, F.size(parts)), width)
@@ -64,7 +64,7 @@ def read_text_points(spark: SparkSession, path: str, layout: str, width: int = W
     """Valid observations ``layout, label, features`` of one folder, and its other lines with a reason."""
     label, features = _fields(layout, width)
     rows = spark.read.text(path).select(
-        F.lit(layout).alias("layout"), _number(label).alias("label"), features.alias("features"), "value"
+        F.lit(layout).alias("layout"), finite_number(label).alias("label"), features.alias("features"), "value"
     )
     reason = (
         F.when(F.col("label").isNull(), "bad label")

@@ -6,6 +6,7 @@ from helpers import rows_of
 from spindle.plans import mail
 from spindle.sources import text
 from spindle.sources.text_points import read_text_points
+from spindle.sources.text_vectors import read_text_vectors
 
 
 def written(tmp_path, *lines):
@@ -50,3 +51,15 @@ def test_stream_filter_agrees_with_the_batch_evaluation(spark, small_dir, tmp_pa
     assert joined.filter("prediction = label").count() == batch.n_correct
     # A second run finds nothing new and repeats nothing.
     assert rows_of(mail.mail_stream_filter(spark, small_dir, state)) == rows_of(got)
+
+
+@pytest.mark.parametrize("layout, valid, malformed", [
+    ("space", ["1 2", "NaN -3e1"], ["", "1  2", "1", "1 2 3", "1 null", "1 x", "1 1e999", "nan 1"]),
+    ("tab", ["1\t2"], ["1 2", "1\t"]),
+    ("pair", ["1,2"], ["NaN,1", "1", "1,2,3", ",1", ""]),
+])
+def test_text_vectors_keep_valid_lines_and_set_others_aside(spark, tmp_path, layout, valid, malformed):
+    clean, quarantine = read_text_vectors(spark, written(tmp_path, *valid, *malformed), layout, width=2)
+    assert clean.count() == len(valid)
+    assert sorted(r.line for r in quarantine.collect()) == sorted(malformed)
+    assert quarantine.filter("reason IS NULL").count() == 0
