@@ -1,7 +1,7 @@
 """Matrices as tables: entry tables ``i, j, v`` and vector tables ``id, features``.
 
-Products of entry tables are joins on the shared index followed by a grouped
-sum; decompositions of a tall ``n x d`` table reduce it to the ``d x d`` Gram or
+Products of a sparse table with another matrix go through that matrix in tiles of
+some columns, which every task gets; decompositions of a tall ``n x d`` table reduce it to the ``d x d`` Gram or
 covariance matrix in one distributed aggregate and solve only that on the driver.
 Wide sparse tables are decomposed without that matrix, by passes that multiply it
 with a few vectors.
@@ -49,13 +49,6 @@ def transpose(entries: DataFrame) -> DataFrame:
     return entries.select(F.col("j").alias("i"), F.col("i").alias("j"), "v")
 
 
-def multiply(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Product of two entry tables: join on ``a.j = b.i``, sum per ``(a.i, b.j)``."""
-    left = a.select(F.col("i").alias("r"), F.col("j").alias("k"), F.col("v").alias("va"))
-    right = b.select(F.col("i").alias("k"), F.col("j").alias("c"), F.col("v").alias("vb"))
-    return left.join(right, "k").groupBy("r", "c").agg(F.sum(F.col("va") * F.col("vb")).alias("value"))
-
-
 def gram(entries: DataFrame) -> DataFrame:
     """``A^T A`` of an entry table: each row's entries meet once and give all of the row's products."""
     row = entries.groupBy("i").agg(F.collect_list(F.struct("j", "v")).alias("cells"))
@@ -168,7 +161,7 @@ class SparseSvd:
     columns: np.ndarray
 
 
-def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]]:
+def row_slices(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]]:
     """Rows of a sparse matrix in pieces of bounded size: the rows, and each entry's row, column and value."""
     for batch in batches:
         sizes = batch["cols"].map(len).to_numpy()
@@ -178,8 +171,10 @@ def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.
             yield rows, np.repeat(np.arange(len(rows)), sizes[at]), np.concatenate([*rows["cols"]]), np.concatenate([*rows["vals"]])
 
 
-def _product(row: np.ndarray, col: np.ndarray, val: np.ndarray, n_rows: int, factor: np.ndarray) -> np.ndarray:
-    return np.stack([np.bincount(row, val * factor[col, c], n_rows) for c in range(factor.shape[1])], axis=1)
+def sparse_product(row: np.ndarray, col: np.ndarray, val: np.ndarray, n_rows: int, factor: np.ndarray) -> np.ndarray:
+    """A sparse matrix, given by the row, column and value of its entries, times a dense one."""
+    # Column by column, and stored so, which keeps the reads close together.
+    return np.stack([np.bincount(row, val * factor[:, c][col], n_rows) for c in range(factor.shape[1])]).T
 
 
 def gram_product(rows: DataFrame, factor: np.ndarray) -> np.ndarray:
@@ -188,14 +183,14 @@ def gram_product(rows: DataFrame, factor: np.ndarray) -> np.ndarray:
     A row is multiplied where it lies.  Each task adds up its share of every column, so a column that
     most rows fill is no task's burden, and the shares are summed by blocks of columns.
     """
-    held = rows.sparkSession.sparkContext.broadcast(factor)
+    held = rows.sparkSession.sparkContext.broadcast(np.asfortranarray(factor))
 
     def share(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         x = held.value
         total = np.zeros_like(x)
-        for piece, row, col, val in _slices(batches):
-            y = _product(row, col, val, len(piece), x)
-            total += _product(col, row, val, len(x), y)
+        for piece, row, col, val in row_slices(batches):
+            y = sparse_product(row, col, val, len(piece), x)
+            total += sparse_product(col, row, val, len(x), y)
         for block in range(0, len(total), _COLUMN_BLOCK):
             yield pd.DataFrame({"block": [block], "sums": [total[block : block + _COLUMN_BLOCK].tobytes()]})
 
@@ -216,12 +211,12 @@ def gram_product(rows: DataFrame, factor: np.ndarray) -> np.ndarray:
 
 def product_lengths(rows: DataFrame, factor: np.ndarray) -> np.ndarray:
     """The length of each column of ``A x``; unlike the roots of ``x^T A^T A x``, exact down to rounding errors."""
-    held = rows.sparkSession.sparkContext.broadcast(factor)
+    held = rows.sparkSession.sparkContext.broadcast(np.asfortranarray(factor))
 
     def squares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(held.value.shape[1])
-        for piece, row, col, val in _slices(batches):
-            total += (_product(row, col, val, len(piece), held.value) ** 2).sum(axis=0)
+        for piece, row, col, val in row_slices(batches):
+            total += (sparse_product(row, col, val, len(piece), held.value) ** 2).sum(axis=0)
         yield pd.DataFrame({"c": np.arange(len(total)), "square": total})
 
     found = rows.select("cols", "vals").mapInPandas(squares, "c int, square double").groupBy("c").agg(F.sum("square").alias("square"))
@@ -281,9 +276,25 @@ def left_factor(rows: DataFrame, found: SparseSvd) -> DataFrame:
     k = len(found.values)
 
     def multiply_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for piece, row, col, val in _slices(batches):
-            u = _product(row, col, val, len(piece), held.value)
+        for piece, row, col, val in row_slices(batches):
+            u = sparse_product(row, col, val, len(piece), held.value)
             yield pd.DataFrame({"i": np.repeat(piece["i"].to_numpy(), k), "component": np.tile(np.arange(1, k + 1), len(piece)), "u": u.ravel()})
 
     schema = f"i {rows.schema['i'].dataType.simpleString()}, component int, u double"
     return rows.mapInPandas(multiply_rows, schema) if k else rows.sparkSession.createDataFrame([], schema)
+
+
+def cosine_tiles(rows: DataFrame, columns: np.ndarray, tile: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The cosines of all columns with each other, ``tile`` columns at a time, with the first one's number.
+
+    ``rows`` and ``columns`` come from ``sparse_rows``.  The driver holds one tile at a time.
+    """
+    squares = rows.select(F.explode(F.arrays_zip("cols", "vals")).alias("c")).groupBy("c.cols").agg(F.sum(F.col("c.vals") ** 2)).collect()
+    length = np.ones(len(columns))
+    for col, square in squares:
+        length[col] = np.sqrt(square) or 1.0
+    for start in range(0, len(columns), tile):
+        own = np.arange(start, min(start + tile, len(columns)))
+        factor = np.zeros((len(columns), len(own)))
+        factor[own, own - start] = 1 / length[own]
+        yield start, np.asfortranarray(gram_product(rows, factor) / length[:, None])

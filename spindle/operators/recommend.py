@@ -9,14 +9,20 @@ deliveries batch by batch gives the same table as one pass over everything.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pandas as pd
+from pyspark import Broadcast
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spindle.operators import matrix
 from spindle.operators.ordering import global_index, top_k_per_group
-from spindle.session import checkpointed
+from spindle.session import checkpointed, work_path
+from spindle.sources.sinks import write_and_reload
 
 SENTINEL, SENTINEL_VALUE = -1, 3.0
 INT_MAX = 2147483647
@@ -267,3 +273,41 @@ def pair_similarity(current: DataFrame, rows_per_task: int = 2048) -> DataFrame:
         F.when(norms > 0, 0.5 + 0.5 * F.col("dot") / norms).alias("cosine_sim"),
         pearson.alias("pearson_sim"),
     )
+
+
+def recommend_similar(ratings: DataFrame, n: int = 5, tile: int = 512) -> DataFrame:
+    """Each user's best n movies by their likeness to the movies that the user rated.
+
+    ``ratings`` has ``user_name, movie_id, rating`` with positive ratings, one per user and movie.  A
+    movie's score is the sum of the user's ratings, each times the cosine of both movies' rating columns,
+    rounded to 6 decimals.  That is the rating matrix times the table of cosines, which is made and used
+    in tiles of ``tile`` movies: each user's ratings are multiplied where they lie, so no movie is a join key.
+    Movies that nobody rated along with one of the user's are left out.
+    """
+    entries = ratings.select(F.col("user_name").alias("i"), F.col("movie_id").alias("j"), F.col("rating").alias("v"))
+    rows, movies = matrix.sparse_rows(checkpointed(entries))
+    rows = write_and_reload(rows.sparkSession, rows, work_path(rows.sparkSession, "rating-rows"))
+    schema = "user_name string, movie_id int, score double"
+    found = []
+    for start, cosines in matrix.cosine_tiles(rows, movies, tile):
+        held = rows.sparkSession.sparkContext.broadcast(cosines)
+
+        def best(batches: Iterator[pd.DataFrame], start: int = start, held: Broadcast = held) -> Iterator[pd.DataFrame]:
+            width = held.value.shape[1]
+            for piece, row, col, val in matrix.row_slices(batches):
+                score = matrix.sparse_product(row, col, val, len(piece), held.value)
+                score = np.where(score > 0, np.round(score, 6), -1.0)
+                seen = (col >= start) & (col < start + width)
+                score[row[seen], col[seen] - start] = -1.0
+                # A stable sort leaves equal scores in the order of the movie ids.
+                order = np.argsort(-score, axis=1, kind="stable")[:, :n]
+                user, at = np.nonzero(np.take_along_axis(score, order, axis=1) >= 0)
+                movie = order[user, at]
+                yield pd.DataFrame({"user_name": piece["i"].to_numpy()[user], "movie_id": movies[start + movie], "score": score[user, movie]})
+
+        found.append(write_and_reload(rows.sparkSession, rows.mapInPandas(best, schema), work_path(rows.sparkSession, "similar-movies")))
+    if not found:
+        return rows.sparkSession.createDataFrame([], "user_name string, position int, movie_id int, score double")
+    ranked = Window.partitionBy("user_name").orderBy(F.desc("score"), "movie_id")
+    best_of_all = reduce(DataFrame.unionByName, found).withColumn("position", F.row_number().over(ranked).cast("int"))
+    return best_of_all.filter(F.col("position") <= n).select("user_name", "position", "movie_id", "score")

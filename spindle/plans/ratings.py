@@ -312,6 +312,13 @@ def _holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return rows.filter("in_train").drop("in_train"), rows.filter("NOT in_train").drop("in_train")
 
 
+def item_based_recommend(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Each user's n unrated movies that are most like the rated ones, with titles."""
+    best = R.recommend_similar(_current(spark, data_dir).select("user_name", "movie_id", "rating"), n)
+    titled = best.join(_catalog(spark, data_dir), "movie_id", "left")
+    return titled.select("user_name", "position", "movie_id", F.coalesce("title", F.lit("")).alias("title"), "score")
+
+
 def als_holdout_mse(spark: SparkSession, data_dir: str, ranks=(10, 50), regs=(1.0, 0.01, 0.0001)) -> DataFrame:
     """Mean squared error of explicit ALS settings on ratings that no fit has seen."""
     train, test = _holdout(spark, data_dir)
