@@ -14,8 +14,6 @@ from spindle.llm.common import documents, let, small, stored, words
 from spindle.session import table_path
 
 BUCKETS = 1 << 16
-#: The target multinomial is counted on about so many trusted documents, chosen by a hash of the id.
-TRUSTED_DOCUMENTS = 50_000
 #: A text stays from this mean logarithm on.  Texts like the trusted ones lie about 0.
 LEAST_RATIO = -0.5
 #: Added to every bucket's count, so that no ratio is infinite.
@@ -114,11 +112,9 @@ def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= LEAST_RATIO)).drop("row_key")
 
 
-def trusted_ids(labels: DataFrame, most: int = TRUSTED_DOCUMENTS) -> DataFrame:
-    """Ids of about ``most`` documents that are labelled good."""
-    good = labels.filter("quality = 1").select("doc_id")
-    share = min(1.0, most / max(good.count(), 1))
-    return good.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """Ids of all documents that are labelled good."""
+    return labels.filter("quality = 1").select("doc_id")
 
 
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
