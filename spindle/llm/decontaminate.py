@@ -1,14 +1,16 @@
 """Benchmark items that leaked into documents.
 
 A window of an item's length is laid over each place where a document shares a run of five words
-with the benchmark; no other window can be similar to an item.  Windows and items are paired through
-their rarest word shingles, which misses no pair that is similar enough, and the pairs are verified by
-the exact weighted similarity of all their shingles.
+with the benchmark; no other window can be similar to an item.  Each window and each item gets a SimHash
+of its words.  Blocks of the fingerprints lead a window to every item of its length within a Hamming
+radius, and these pairs are verified by the exact weighted similarity of their word shingles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.llm.common import documents, free_name, let, lower_ascii, small, stored, words
@@ -16,6 +18,11 @@ from spindle.session import table_path
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
+#: Windows are compared with items whose fingerprints differ in so many bits at most.  With a shingle similarity
+#: of 0.8, about a tenth of the words differ; that puts fingerprints 9 bits apart, and hardly ever beyond 19.
+RADIUS = 19
+#: Of four blocks of 16 bits, one differs in 4 bits at most if the whole differs in up to 19.
+BLOCKS = 4
 
 
 def shingle_hashes(word_list: Column, size: int = SHINGLE_WORDS) -> Column:
@@ -26,16 +33,31 @@ def shingle_hashes(word_list: Column, size: int = SHINGLE_WORDS) -> Column:
     ))
 
 
-def rarest_shingles(counted: DataFrame, key: str, count: str, total: str) -> DataFrame:
-    """The rows of ``counted`` by which a text must be looked up to find all texts similar to it.
+def simhash_of_words(word_list: Column) -> Column:
+    """64-bit SimHash of a list of words, each counted as often as it occurs."""
 
-    Two texts that are similar enough share at least ``LEAST_SIMILARITY`` of either one's shingles.  Ordered
-    from rare to common, their first shared shingle therefore has at most the remaining share before it, in
-    both.  ``counted`` has ``n_items``, the number of items with the shingle; shingles of no item may be left out.
-    """
-    order = Window.partitionBy(key).orderBy(F.desc("n_items"), F.desc("shingle"))
-    before = F.col(total) - F.sum(count).over(order)
-    return counted.withColumn("before", before).filter(F.col("before") < (1 - LEAST_SIMILARITY) * F.col(total) + 1).select(key, "shingle")
+    def vote(hashes: Column) -> Column:
+        def with_bit(b: Column) -> Column:
+            ones = F.aggregate(hashes, F.lit(0), lambda n, h: n + F.call_function("shiftrightunsigned", h, b).bitwiseAND(1).cast("int"))
+            return F.when(2 * ones > F.size(hashes), F.call_function("shiftleft", F.lit(1).cast("long"), b)).otherwise(F.lit(0).cast("long"))
+
+        return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), lambda bits, b: bits.bitwiseOR(with_bit(b)))
+
+    return let(F.transform(word_list, lambda w: F.xxhash64(w)), vote)
+
+
+def fingerprint_blocks(fingerprint: Column, turned: int = 0) -> Column:
+    """``block`` and ``value`` of each block of a fingerprint, also with up to ``turned`` of its bits turned over."""
+    width = 64 // BLOCKS
+    numbers = (str(sum(1 << b for b in bits)) for n in range(turned + 1) for bits in combinations(range(width), n))
+    # One text is a much smaller plan than thousands of numbers.
+    masks = F.split(F.lit(" ".join(numbers)), " ").cast("array<int>")
+
+    def values(b: int) -> Column:
+        own = F.shiftrightunsigned(fingerprint, width * b).bitwiseAND((1 << width) - 1).cast("int")
+        return F.transform(masks, lambda m: F.struct(F.lit(b).alias("block"), own.bitwiseXOR(m).alias("value")))
+
+    return F.flatten(F.array(*map(values, range(BLOCKS))))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -67,24 +89,28 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         .select(*keys, "doc_id", "span.*")
     )
     # Equal windows are looked up once, however many documents hold them.
-    windows = stored(windows.withColumn("window", F.xxhash64("words")), "windows")
-    distinct = windows.groupBy("window").agg(F.first("words").alias("words"))
+    windows = stored(windows.withColumn("window", F.xxhash64("n_words", "words")), "windows")
+    distinct = windows.groupBy("window", "n_words").agg(F.first("words").alias("words"))
+    distinct = stored(distinct.withColumn("print", simhash_of_words(F.col("words"))), "distinct")
+
+    # Items are few beside the windows of a corpus, so the turned bits are all on their side.
+    prints = item_words.select("item_id", F.size("words").alias("n_words"), simhash_of_words(F.col("words")).alias("item_print"))
+    index = stored(prints, "prints").withColumn("at", F.explode(fingerprint_blocks(F.col("item_print"), RADIUS // BLOCKS)))
+    probes = distinct.withColumn("at", F.explode(fingerprint_blocks(F.col("print"))))
+    near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
+    pairs = probes.select("n_words", "at.*", "window", "print").join(index.select("n_words", "at.*", "item_id", "item_print"), ["n_words", "block", "value"])
+    candidates = stored(pairs.filter(near).select("window", "item_id").distinct(), "candidates")
 
     def counted(rows: DataFrame, key: str, count: str) -> DataFrame:
         return rows.select(key, F.explode(shingle_hashes(F.col("words"))).alias("shingle")).groupBy(key, "shingle").agg(F.count("*").alias(count))
 
-    in_item = stored(counted(item_words, "item_id", "in_item"), "item_shingles")
-    n_items = stored(in_item.groupBy("shingle").agg(F.count("*").alias("n_items")), "shingle_items")
+    suspects = stored(distinct.join(candidates.select("window").distinct(), "window", "left_semi"), "suspects")
+    in_window, in_item = counted(suspects, "window", "in_window"), stored(counted(item_words, "item_id", "in_item"), "item_shingles")
+    total = suspects.select("window", (F.size("words") - SHINGLE_WORDS + 1).alias("window_total"))
     item_total = in_item.groupBy("item_id").agg(F.sum("in_item").alias("item_total"))
-    total = distinct.select("window", (F.size("words") - SHINGLE_WORDS + 1).alias("window_total"))
-    # Shingles of no item count in the totals only.
-    in_window = stored(counted(distinct, "window", "in_window").join(small(n_items), "shingle").join(total, "window"), "window_shingles")
-    index = rarest_shingles(in_item.join(n_items, "shingle").join(item_total, "item_id"), "item_id", "in_item", "item_total")
-    probes = rarest_shingles(in_window, "window", "in_window", "window_total")
-    candidates = stored(probes.join(small(stored(index, "index")), "shingle").select("window", "item_id").distinct(), "candidates")
     common = (
         candidates.join(in_window, "window").join(in_item, ["item_id", "shingle"])
-        .groupBy("window", "item_id", "window_total").agg(F.sum(F.least("in_window", "in_item")).alias("common"))
+        .groupBy("window", "item_id").agg(F.sum(F.least("in_window", "in_item")).alias("common")).join(total, "window")
     )
     similarity = F.col("common") / (F.col("window_total") + F.col("item_total") - F.col("common"))
     matches = common.join(item_total, "item_id").select("window", "item_id", similarity.alias("similarity"))
