@@ -6,10 +6,10 @@ on any of these columns can skip most files by their minimum and maximum.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spindle.llm.common import documents, free_name, let, with_position
+from spindle.llm.common import documents, free_name, let, stored, with_position
 
 #: Columns that readers filter on, and bits of each one's grid.
 DIMENSIONS = ("source", "lang", "n_chars")
@@ -53,22 +53,33 @@ def hilbert_index(cells: list[Column], bits: int) -> Column:
     return let(F.aggregate(steps, F.array(*[c.cast("int") for c in cells]), unrotate), interleave)
 
 
-def _number(df: DataFrame, name: str) -> Column:
-    """An ordered number for a column: a string counts by its first seven bytes."""
-    kind = dict(df.dtypes)[name]
-    if kind == "string":
-        head = F.rpad(F.hex(F.substring(F.col(name).cast("binary"), 1, 7)), 14, "0")
-        return F.conv(head, 16, 10).cast("long")
-    return F.col(name).cast("double")
+def string_quantiles(df: DataFrame, name: str, shares: list[float]) -> list[str]:
+    """For each share, the first value at which so many of the rows with a value lie at or before it.
+
+    Rows are counted by value first, so a hot value is one row.  The running count goes range by range,
+    and only one total per range reaches the driver.
+    """
+    counts = df.select(F.col(name).alias("value")).filter("value is not null").groupBy("value").agg(F.count("*").alias("n"))
+    ranges = stored(counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()), "values")
+    before, total = {}, 0
+    for part, n in sorted(ranges.groupBy("part").agg(F.sum("n")).collect()):
+        before[part], total = total, total + n
+    if not total:
+        return []
+    start = F.element_at(F.lit([before.get(i, 0) for i in range(max(before) + 1)]).cast("array<bigint>"), F.col("part") + 1)
+    running = ranges.select("value", (start + F.sum("n").over(Window.partitionBy("part").orderBy("value"))).alias("upto"))
+    return list(running.agg(*[F.min(F.when(F.col("upto") >= share * total, F.col("value"))) for share in shares]).first())
 
 
 def grid_cells(df: DataFrame, dimensions: tuple[str, ...], bits: int) -> list[Column]:
-    """Quantise each column at its approximate quantiles; nulls share the lowest cell."""
+    """Quantise each column at its quantiles, those of numbers being approximate; nulls share the lowest cell."""
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = df.select(*[F.percentile_approx(_number(df, d), shares, 1000) for d in dimensions]).first()
+    kinds = dict(df.dtypes)
+    numbers = [d for d in dimensions if kinds[d] != "string"]
+    found = df.agg(*[F.percentile_approx(F.col(d).cast("double"), shares, 1000) for d in numbers]).first() if numbers else []
+    cuts = dict(zip(numbers, found, strict=True)) | {d: string_quantiles(df, d, shares) for d in dimensions if d not in numbers}
     return [
-        sum(((F.coalesce(_number(df, d) > F.lit(cut), F.lit(False))).cast("int") for cut in sorted(set(own or []))), F.lit(0))
-        for d, own in zip(dimensions, cuts, strict=True)
+        sum((F.coalesce(F.col(d) > F.lit(cut), F.lit(False)).cast("int") for cut in sorted(set(cuts.get(d) or []))), F.lit(0)) for d in dimensions
     ]
 
 
