@@ -7,6 +7,8 @@ A text's score is the mean logarithm of their ratio over its pairs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,34 +31,33 @@ _SYMBOLS = "#*$%&|<>"
 def repeated_words(word_list: Column) -> Column:
     """Number of words in runs of three that occur twice or more in the text.
 
-    Each run becomes one number, its hash with its place in the lowest bits.  Sorted, equal runs are
-    neighbours, so the cost grows with n log n.
+    Each run becomes one number, the top of its hash with its place in the lowest bits.  Sorted, equal
+    runs are neighbours, so the cost grows with n log n.  Runs that have such a neighbour are compared
+    once more by their whole hashes.
     """
-    n = F.size(word_list)
-    # Bits for the place: as few as the text needs, so that at least 40 remain for the hash.
-    low = F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(n.cast("long")))) - 1
-
-    def count(packed: Column) -> Column:
-        keys, mask = packed["keys"], packed["mask"]
+    runs = let(word_list, lambda w: F.transform(
+        F.slice(w, 1, F.greatest(F.size(w) - 2, F.lit(0))), lambda a, i: F.xxhash64(a, F.get(w, i + 1), F.get(w, i + 2))
+    ))
 
-        def same(x: Column, y: Column) -> Column:
-            return F.coalesce(x.bitwiseXOR(y).bitwiseAND(F.bitwise_not(mask)) == 0, F.lit(False))
+    def with_twin(items: Column, same: Callable[[Column, Column], Column]) -> Column:
+        """Items of a sorted array that equal the one before or after them."""
+        return F.filter(items, lambda x, i: F.coalesce(same(x, F.get(items, i + 1)), F.lit(False)) | F.coalesce(same(x, F.get(items, i - 1)), F.lit(False)))
 
-        repeated = F.filter(keys, lambda k, i: same(k, F.get(keys, i + 1)) | same(k, F.get(keys, i - 1)))
-        places = F.array_sort(F.transform(repeated, lambda k: k.bitwiseAND(mask)))
+    def count(hashes: Column) -> Column:
+        place = F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(F.size(hashes).cast("long")))) - 1
+        packed = F.struct(
+            F.sort_array(F.transform(hashes, lambda h, i: h.bitwiseAND(F.bitwise_not(place)).bitwiseOR(i.cast("long")))).alias("keys"), place.alias("place")
+        )
+        likely = let(packed, lambda p: F.transform(
+            with_twin(p["keys"], lambda x, y: x.bitwiseXOR(y).bitwiseAND(F.bitwise_not(p["place"])) == 0), lambda k: k.bitwiseAND(p["place"]).cast("int")
+        ))
+        whole = F.sort_array(F.transform(likely, lambda at: F.struct(F.get(hashes, at).alias("hash"), at.alias("at"))))
+        places = F.sort_array(F.transform(let(whole, lambda w: with_twin(w, lambda x, y: x["hash"] == y["hash"])), lambda x: x["at"]))
         return let(places, lambda p: F.aggregate(
             F.transform(p, lambda at, i: F.least(F.coalesce(F.get(p, i + 1) - at, F.lit(3)), F.lit(3))), F.lit(0).cast("long"), lambda a, b: a + b
         ))
 
-    def pack(parts: Column) -> Column:
-        w, mask = parts["words"], parts["mask"]
-        keys = F.transform(
-            F.slice(w, 1, F.greatest(F.size(w) - 2, F.lit(0))),
-            lambda a, i: F.xxhash64(a, F.get(w, i + 1), F.get(w, i + 2)).bitwiseAND(F.bitwise_not(mask)).bitwiseOR(i.cast("long")),
-        )
-        return F.struct(F.sort_array(keys).alias("keys"), mask.alias("mask"))
-
-    return let(let(F.struct(word_list.alias("words"), low.alias("mask")), pack), count)
+    return let(runs, count)
 
 
 def base_counts(text: Column) -> Column:
