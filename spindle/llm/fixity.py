@@ -7,6 +7,8 @@ with equal roots are equal; elsewhere only the ranges that differ are followed d
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +17,10 @@ from spindle.llm.common import small, stored
 #: A lowest range covers so many bytes of a file, and each higher one so many ranges.
 RANGE_BYTES = 1 << 20
 FANOUT = 16
-#: Archive files are closed at about this size.
-FILE_BYTES = 1 << 28
+#: No archive file grows much beyond this size.
+FILE_BYTES = 1 << 30
+#: A smaller archive of n times these bytes has the square root of n files, so that tasks can share it.
+SPREAD_BYTES = 1 << 16
 
 
 def warc_record(url: Column, payload: Column) -> Column:
@@ -33,13 +37,13 @@ def warc_record(url: Column, payload: Column) -> Column:
 def archive_pages(pages: DataFrame, files: int | None = None) -> DataFrame:
     """Pages (``page_id``, ``url``, ``html``) as archive records: ``file``, ``offset``, ``record`` and ``page_id``.
 
-    Pages are dealt to files by a hash of url and id, so each file has about ``FILE_BYTES``; in a file
-    they lie in order of id.
+    Pages are dealt to files by a hash of the page, and in a file they lie in order of id.  The number of
+    files follows from the bytes alone, so every cluster lays out the same pages alike.
     """
     records = pages.select("page_id", warc_record(F.col("url"), F.col("html")).alias("record"), F.xxhash64("page_id", "url", "html").alias("deal"))
     if files is None:
         total = pages.agg(F.sum(F.octet_length("html") + 300)).first()[0] or 0
-        files = max(1, -(-total // FILE_BYTES), pages.sparkSession.sparkContext.defaultParallelism * 4)
+        files = max(1, -(-total // FILE_BYTES), math.isqrt(total // SPREAD_BYTES))
     place = Window.partitionBy("file").orderBy("page_id", "deal").rowsBetween(Window.unboundedPreceding, -1)
     dealt = records.withColumn("file", F.pmod("deal", F.lit(files)).cast("int"))
     offset = F.coalesce(F.sum(F.octet_length("record")).over(place), F.lit(0)).cast("long")
