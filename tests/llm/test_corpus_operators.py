@@ -64,6 +64,12 @@ def test_shards_are_even_and_slots_gapless(odd, empty):
     assert sharding.hilbert_shards(empty, 4).count() == 0
 
 
+def test_sources_with_a_long_common_start_get_cells_of_their_own(spark):
+    rows = frame(spark, [(i, None, None, f"common_crawl_{2020 + i % 4}" if i % 5 else None, i) for i in range(100)])
+    cells = rows.select("source", sharding.grid_cells(rows, ("source", "n_chars"), 3)[0].alias("cell")).distinct().collect()
+    assert len(cells) == 5 and [r.cell for r in sorted(cells, key=lambda r: r.source or "")] == [0, 0, 1, 2, 3]
+
+
 def test_targets_stop_at_twice_the_source(spark):
     rows = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 1000), (None, 90)], "source string, size bigint")
     got = {r.source: r.target for r in mixing.source_targets(rows).collect()}
@@ -166,6 +172,40 @@ def test_leaks_with_a_changed_ending_are_all_found(spark):
     assert {round(r.similarity, 3) for r in found} == {round(49 / 61, 3)}
 
 
+def brute_leaks(texts, items, size=5):
+    """Pairs of a text and an item of which some window of the item's length has a similarity of 0.8 or more."""
+    def shingles(words):
+        return Counter(tuple(words[i : i + size]) for i in range(len(words) - size + 1))
+
+    found = set()
+    for i, text in texts.items():
+        for k, item in items.items():
+            words, own = text.split(), shingles(item.split())
+            n = len(item.split())
+            if not own & shingles(words):
+                continue
+            for start in range(max(1, len(words) - size + 1)):
+                window = shingles(words[start : start + n])
+                if (own | window).total() and (own & window).total() / (own | window).total() >= 0.8:
+                    found.add((i, k))
+    return found
+
+
+def test_leaks_equal_brute_force(spark):
+    rng = np.random.default_rng(11)
+    pool = [f"w{i}" for i in range(400)]
+    items = {k: " ".join(rng.choice(pool, rng.integers(15, 60))) for k in range(60)}
+    texts = {}
+    for i in range(240):
+        words = items[i % 60].split()
+        words = [*words[: len(words) - i // 60], *["new"] * (i // 60)]  # up to three words changed at the end
+        texts[i] = " ".join([*rng.choice(pool, rng.integers(0, 40)), *words, *rng.choice(pool, rng.integers(0, 40))])
+    docs = frame(spark, [(i, t, None, None, None) for i, t in texts.items()])
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, spark.createDataFrame(list(items.items()), "item_id bigint, text string")).collect()}
+    expected = brute_leaks(texts, items)
+    assert len(expected) > 100 and found <= expected and len(found) >= 0.99 * len(expected)
+
+
 def test_quality_counts_equal_brute_force(spark, odd, empty):
     texts = [r.text for r in odd.collect()] + ["a b c a b c\n\nx | y\nx | y\r\n", "r s t r s t r s t", "one two"]
     docs = frame(spark, [(i, t, None, None, None) for i, t in enumerate(texts)])
@@ -255,6 +295,11 @@ def test_compression_scores_separate_texts_not_seen(spark, odd, empty):
     assert compression.fit_compression_model(empty, labels) is None and compression.add_quality(empty, None, "new").count() == 0
 
 
+def test_archive_files_follow_from_the_pages_alone(spark):
+    rows = spark.range(400).selectExpr("id as page_id", "concat('http://host/', id) as url", "repeat('x', 5000) as html")
+    assert fixity.archive_pages(rows).select("file").distinct().count() == 5
+
+
 def test_fixity_audit_finds_each_damaged_record(spark):
     rows = [(i, f"http://host/{i}", "x" * (i % 500)) for i in range(3000)] + [(None, None, None), (7, "http://host/7", "x" * 7)]
     archive = fixity.stored(fixity.archive_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string"), files=2), "archive")
