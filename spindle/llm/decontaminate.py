@@ -98,7 +98,9 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     index = stored(prints, "prints").withColumn("at", F.explode(fingerprint_blocks(F.col("item_print"), RADIUS // BLOCKS)))
     probes = distinct.withColumn("at", F.explode(fingerprint_blocks(F.col("print"))))
     near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
-    pairs = probes.select("n_words", "at.*", "window", "print").join(index.select("n_words", "at.*", "item_id", "item_print"), ["n_words", "block", "value"])
+    # Thousands of blocks come from each item, far more than the stored table lets Spark expect, so both sides are shuffled.
+    blocks = index.select("n_words", "at.*", "item_id", "item_print").hint("merge")
+    pairs = probes.select("n_words", "at.*", "window", "print").join(blocks, ["n_words", "block", "value"])
     candidates = stored(pairs.filter(near).select("window", "item_id").distinct(), "candidates")
 
     def counted(rows: DataFrame, key: str, count: str) -> DataFrame:
