@@ -51,6 +51,19 @@ def word_count(corpus: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
+def class_words(corpus: DataFrame, text_col: str = "text") -> DataFrame:
+    """How much a word speaks for the positive class: messages with it per class, and the ratio of their smoothed shares.
+
+    ``corpus`` has ``label`` 1.0 or 0.0.  A word counts once in a message; messages without words count in the shares.
+    """
+    spam, ham = corpus.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    found = corpus.select("label", F.explode(F.array_distinct(space_tokens(text_col))).alias("word")).groupBy("word").agg(
+        F.count_if(F.col("label") == 1).alias("n_spam"), F.count_if(F.col("label") == 0).alias("n_ham")
+    )
+    ratio = ((F.col("n_spam") + 1) / F.lit(spam + 2)) / ((F.col("n_ham") + 1) / F.lit(ham + 2))
+    return found.withColumn("spam_ratio", ratio)
+
+
 def hashed_counts(corpus: DataFrame, num_buckets: int = NUM_BUCKETS, text_col: str = "text") -> DataFrame:
     """Sparse hashed term counts ``message_id, bucket, count``; a message is one row, so nothing is shuffled."""
 

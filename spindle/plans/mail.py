@@ -30,6 +30,14 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS position, w
 FROM ({WORD_COUNT_SQL}) ORDER BY n DESC, word LIMIT 20
 """
 
+SPAM_WORDS_SQL = f"""
+WITH m AS ({MAIL_CORPUS_SQL}),
+t AS (SELECT count(*) FILTER (label = 1) AS spam, count(*) FILTER (label = 0) AS ham FROM m),
+w AS (SELECT label, unnest(list_distinct(regexp_split_to_array(text, '\\r\\n|\\r|\\n| '))) AS word FROM m),
+c AS (SELECT word, count(*) FILTER (label = 1) AS n_spam, count(*) FILTER (label = 0) AS n_ham FROM w WHERE word <> '' GROUP BY word)
+SELECT word, n_spam, n_ham, ((n_spam + 1) / (spam + 2)) / ((n_ham + 1) / (ham + 2)) AS spam_ratio FROM c, t
+"""
+
 LABEL_ENTROPY_SQL = """
 WITH c AS (SELECT folder, count(*) AS n FROM mail_messages GROUP BY folder),
 s AS (SELECT folder, n, n / sum(n) OVER () AS share FROM c)
@@ -64,6 +72,11 @@ def top_words(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     return best.select(F.row_number().over(w).cast("int").alias("position"), "word", "n")
 
 
+def spam_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spam and ham messages with each word; above a ratio of 1 the word speaks for spam."""
+    return X.class_words(_corpus(spark, data_dir))
+
+
 def label_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per folder, their shares and the Shannon entropy of the folder label."""
     counts = read_table(spark, data_dir, "mail_messages").groupBy("folder").agg(F.count(F.lit(1)).alias("n"))
