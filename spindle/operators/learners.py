@@ -309,7 +309,9 @@ def majority_vote(neighbours: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- k-means
 
 def nearest_centre(centres: list[np.ndarray], col: str = "features", width: int = WIDTH):
-    """(cluster, squared distance) of the nearest centre; ties go to the lower number."""
+    """(cluster, squared distance) of the nearest centre; ties go to the lower number, and without centres both are null."""
+    if not centres:
+        return F.lit(None).cast("int"), F.lit(None).cast("double")
     d = [vsum([(F.col(col)[j] - F.lit(float(c[j]))) * (F.col(col)[j] - F.lit(float(c[j]))) for j in range(width)]) for c in centres]
     best_i, best_d = F.lit(0), d[0]
     for i in range(1, len(d)):
@@ -399,14 +401,14 @@ def merge_gaussian_state(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def gaussian_model(state: DataFrame) -> DataFrame:
-    """Priors, means and variances (plus 1e-9 x the largest overall variance) from the state."""
+    """Priors, means and variances (plus 1e-9 x the largest overall variance) from the state; no rows from an empty one."""
     overall = state.filter(F.col("class_name").isNull())
     vmax, total = overall.agg(F.max(F.col("m2") / F.col("n")), F.max("n")).first()
     per = state.filter(F.col("class_name").isNotNull())
     return per.select(
         "class_name", F.col("feature").cast("int").alias("feature"),
-        (F.col("n") / F.lit(float(total))).alias("prior"), "mean",
-        (F.col("m2") / F.col("n") + F.lit(1e-9 * float(vmax))).alias("variance"),
+        (F.col("n") / F.lit(float(total or 0))).alias("prior"), "mean",
+        (F.col("m2") / F.col("n") + F.lit(1e-9 * float(vmax or 0))).alias("variance"),
     )
 
 

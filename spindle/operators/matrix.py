@@ -111,8 +111,10 @@ def orient(vectors: np.ndarray) -> np.ndarray:
 
 
 def pca(df: DataFrame, width: int = WIDTH, col: str = "features") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Eigenvalues (descending), unit eigenvectors and means of the sample covariance."""
+    """Eigenvalues (descending), unit eigenvectors and means of the sample covariance; all but the means are NaN below two rows."""
     _, mean, cov = covariance(df, width, col)
+    if np.isnan(cov).all():
+        return np.full(width, np.nan), np.full((width, width), np.nan), mean
     vals, vecs = np.linalg.eigh(cov)
     order = np.argsort(vals)[::-1]
     return vals[order], orient(vecs[:, order]), mean

@@ -109,7 +109,7 @@ def column_cosine_sampled(
             F.when((F.col(col)[j] != 0) & (u < F.lit(probs[j])),
                    F.struct(F.lit(j).alias("j"), (F.col(col)[j] / F.lit(scale[j])).alias("w")))
         )
-    entries = df.select(F.filter(F.array(*kept), lambda s: s.isNotNull()).alias("e"))
+    entries = df.select(F.filter(F.array(*kept).cast("array<struct<j:int,w:double>>"), lambda s: s.isNotNull()).alias("e"))
     pairs = entries.select(
         F.explode(
             F.flatten(

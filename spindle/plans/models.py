@@ -247,7 +247,7 @@ def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = valid_points(spark, data_dir).cache()
     centres = _class_centres(valid)
     cid, d2 = L.nearest_centre([np.array(c) for _, c in centres])
-    names = F.array(*[F.lit(n) for n, _ in centres])
+    names = F.array(*[F.lit(n) for n, _ in centres]).cast("array<string>")
     return valid.select("point_id", F.element_at(names, cid + 1).alias("cluster"), d2.alias("sq_dist"))
 
 
