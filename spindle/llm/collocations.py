@@ -4,7 +4,7 @@ Phrases of up to four words are found level by level.  The phrases known so far
 trie that every task gets.  A task holds its texts as word numbers and moves the trie states of all
 positions on by one word at a time; the states that accept are counted by state and summed over the
 tasks.  A phrase can only be frequent if both phrases without its first or last word are, so only
-positions where both are found give phrases for the next level.  Pairs of words are so many that they
+positions where both are found give phrases for the next level.  Longer phrases are so many that they
 are first counted by a hash; only those whose hash comes up often enough can be frequent.
 
 A null language is ``und``; null texts are empty.  Words are compared after lower-casing A-Z.
@@ -41,8 +41,8 @@ _SEPARATORS = bytes.maketrans(b",;:!?\n\v\f\r\t", b"......... ")
 _BLOCK = 1 << 20
 #: A task passes its counts on when it holds so many keys.
 _FLUSH = 1 << 20
-#: Pairs are counted first in buckets, one for about four words of text but no more than this (one byte
-#: each in a task).  With more text, more rare pairs share a bucket and are counted like frequent ones.
+#: Longer phrases are counted first in buckets, one for about four words of text but no more than this (one byte
+#: each in a task).  With more text, more rare phrases share a bucket and are counted like frequent ones.
 _MOST_BUCKET_BITS = 27
 #: Buckets are summed in blocks of so many, and sent in so many blocks at once.
 _BUCKET_BLOCK = 1 << 13
@@ -197,39 +197,65 @@ def _pair_buckets(first: np.ndarray, second: np.ndarray, bits: int) -> np.ndarra
     return (mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def busy_buckets(texts: DataFrame, n_words: int, bits: int, least: int) -> np.ndarray:
-    """Which of 2 to the power ``bits`` buckets hold ``least`` pairs of neighbouring words or more (255 at most are asked for).
+def _followed(trie: PhraseTrie, text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The states of all phrases of ``length`` words in a text; then state and next word where that next word ends a known phrase too."""
+    at, state = trie.advance(text, length)
+    both = np.flatnonzero(np.diff(at) == 1)
+    return state, state[both].astype(np.int64), text[at[both] + length]
 
-    Every task sends one byte a bucket, and only one bit a bucket reaches the driver.
+
+def sum_shards(texts: DataFrame, trie: PhraseTrie, length: int, states: np.ndarray, bits: int, least: int) -> DataFrame:
+    """Occurrences of the phrases that lead to ``states``, and of longer ones by bucket, in blocks: ``longer, block, counts``.
+
+    A task counts both in arrays and sends their filled blocks, so no phrase is a row here.  Buckets stop at ``least`` (255 at most).
     """
+    held = texts.sparkSession.sparkContext.broadcast((trie, states))
     enough = min(least, 255)
+    schema = "longer boolean, block int, counts binary"
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = np.zeros(1 << bits, np.uint8)
-        for batch in batches:
-            for data in batch["words"]:
-                text = np.frombuffer(data, np.int32)
-                at = np.flatnonzero((text[:-1] < n_words) & (text[1:] < n_words))
-                bucket, n = np.unique(_pair_buckets(text[at], text[at + 1], bits), return_counts=True)
-                table[bucket] = np.minimum(table[bucket] + n, enough)
-        table = table.reshape(-1, _BUCKET_BLOCK)
+    def rows(longer: bool, table: np.ndarray) -> Iterator[pd.DataFrame]:
+        table = np.pad(table, (0, -len(table) % _BUCKET_BLOCK)).reshape(-1, _BUCKET_BLOCK)
         filled = np.flatnonzero(table.any(axis=1))
         for at in range(0, len(filled), _BLOCKS_SENT):
             blocks = filled[at : at + _BLOCKS_SENT]
-            yield pd.DataFrame({"block": blocks, "counts": [table[i].tobytes() for i in blocks]})
+            yield pd.DataFrame({"longer": longer, "block": blocks, "counts": [table[i].tobytes() for i in blocks]})
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own, wanted = held.value
+        accepted = np.zeros(len(own.check) if len(wanted) else 0, np.int64)
+        buckets = np.zeros(1 << bits if length < MOST_WORDS else 0, np.uint8)
+        for batch in batches:
+            for data in batch["words"]:
+                state, start, word = _followed(own, np.frombuffer(data, np.int32), length)
+                if len(accepted):
+                    accepted += np.bincount(state, minlength=len(accepted))
+                if len(buckets):
+                    bucket, n = np.unique(_pair_buckets(start, word, bits), return_counts=True)
+                    buckets[bucket] = np.minimum(buckets[bucket] + n, enough)
+        yield from rows(False, accepted[wanted])
+        yield from rows(True, buckets)
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict[int, np.ndarray] = {}
+        sums: dict[tuple[bool, int], np.ndarray] = {}
         for batch in batches:
-            for block, data in zip(batch["block"], batch["counts"], strict=True):
-                counts = np.frombuffer(data, np.uint8)
-                sums[block] = np.minimum(sums.get(block, 0) + counts.astype(np.uint16), enough).astype(np.uint8)
-        yield pd.DataFrame({"block": list(sums), "busy": [np.packbits(counts >= enough).tobytes() for counts in sums.values()]})
+            for longer, block, data in zip(batch["longer"], batch["block"], batch["counts"], strict=True):
+                if longer:
+                    both = sums.get((longer, block), 0) + np.frombuffer(data, np.uint8).astype(np.uint16)
+                    sums[longer, block] = np.minimum(both, enough).astype(np.uint8)
+                else:
+                    sums[longer, block] = sums.get((longer, block), 0) + np.frombuffer(data, np.int64)
+        for (longer, block), counts in sums.items():
+            data = np.packbits(counts >= enough) if longer else counts
+            yield pd.DataFrame({"longer": [longer], "block": [block], "counts": [data.tobytes()]})
+
+    return texts.mapInPandas(count, schema).repartition("longer", "block").mapInPandas(add, schema)
 
-    blocks = texts.mapInPandas(count, "block int, counts binary").repartition("block").mapInPandas(add, "block int, busy binary")
+
+def busy_buckets(sums: DataFrame, bits: int) -> np.ndarray:
+    """One bit for each bucket of ``sum_shards``: whether it is full."""
     busy = np.zeros(((1 << bits) // _BUCKET_BLOCK, _BUCKET_BLOCK // 8), np.uint8)
-    for row in blocks.collect():
-        busy[row.block] = np.frombuffer(row.busy, np.uint8)
+    for row in sums.filter("longer").collect():
+        busy[row.block] = np.frombuffer(row.counts, np.uint8)
     return busy.reshape(-1)
 
 
@@ -238,49 +264,35 @@ def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return found, np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)
 
 
-def scan(texts: DataFrame, trie: PhraseTrie, length: int, least: int, busy: np.ndarray | None = None) -> DataFrame:
-    """One pass over the encoded texts with the trie's phrases of ``length`` words.
+def longer_phrases(texts: DataFrame, trie: PhraseTrie, length: int, least: int, busy: np.ndarray) -> DataFrame:
+    """The phrases with ``least`` occurrences that are one word longer than ``length``: a state and the next word, packed in ``key``.
 
-    Rows with ``longer`` false have a state and its occurrences ``n``.  The others have a state and the
-    word that may follow it, packed in ``key``, where that longer phrase occurs ``least`` times or more.
-    Pairs outside the ``busy`` buckets are passed over.
+    Only phrases in ``busy`` buckets are counted; the others are too rare.
     """
     held = texts.sparkSession.sparkContext.broadcast((trie, busy))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own, buckets = held.value
-        accepted = np.zeros(len(own.check), np.int64)
         keys: list[np.ndarray] = [np.empty(0, np.int64)]
         counts: list[np.ndarray] = [np.empty(0, np.int64)]
         for batch in batches:
             for data in batch["words"]:
-                text = np.frombuffer(data, np.int32)
-                at, state = own.advance(text, length)
-                accepted += np.bincount(state, minlength=len(accepted))
-                if length < MOST_WORDS:
-                    # The phrase that begins one word later is known too.
-                    both = np.flatnonzero(np.diff(at) == 1)
-                    start, word = state[both].astype(np.int64), text[at[both] + length]
-                    if buckets is not None:
-                        bucket = _pair_buckets(start, word, (8 * len(buckets)).bit_length() - 1)
-                        frequent = buckets[bucket >> 3] >> (7 - (bucket & 7)).astype(np.uint8) & 1 > 0
-                        start, word = start[frequent], word[frequent]
-                    key, n = np.unique(start << 32 | word, return_counts=True)
-                    keys.append(key)
-                    counts.append(n)
-                    if sum(map(len, keys)) > 2 * _FLUSH:
-                        key, n = _merged(keys, counts)
-                        if len(key) > _FLUSH:
-                            yield pd.DataFrame({"longer": True, "key": key, "n": n})
-                            key, n = key[:0], n[:0]
-                        keys, counts = [key], [n]
+                _, start, word = _followed(own, np.frombuffer(data, np.int32), length)
+                bucket = _pair_buckets(start, word, (8 * len(buckets)).bit_length() - 1)
+                full = buckets[bucket >> 3] >> (7 - (bucket & 7)).astype(np.uint8) & 1 > 0
+                key, n = np.unique(start[full] << 32 | word[full], return_counts=True)
+                keys.append(key)
+                counts.append(n)
+                if sum(map(len, keys)) > 2 * _FLUSH:
+                    key, n = _merged(keys, counts)
+                    if len(key) > _FLUSH:
+                        yield pd.DataFrame({"key": key, "n": n})
+                        key, n = key[:0], n[:0]
+                    keys, counts = [key], [n]
         key, n = _merged(keys, counts)
-        yield pd.DataFrame({"longer": True, "key": key, "n": n})
-        states = np.flatnonzero(accepted)
-        yield pd.DataFrame({"longer": False, "key": states, "n": accepted[states]})
+        yield pd.DataFrame({"key": key, "n": n})
 
-    found = texts.mapInPandas(count, "longer boolean, key long, n long")
-    return found.groupBy("longer", "key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    return texts.mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).select("key")
 
 
 def mine_group(docs: DataFrame, frequent: pd.DataFrame, least: int) -> DataFrame:
@@ -292,25 +304,36 @@ def mine_group(docs: DataFrame, frequent: pd.DataFrame, least: int) -> DataFrame
     for i, (lang, word) in enumerate(zip(frequent["lang"], frequent["word"], strict=True)):
         numbers.setdefault(lang, {})[bytes(word)] = i
     texts = stored(encode(docs, numbers), "encoded")
-    trie, levels = PhraseTrie(len(frequent)), []
+    trie, levels, states = PhraseTrie(len(frequent)), [], np.empty(0, np.int64)
     bits = min(max(int(frequent["n"].sum() // 4).bit_length(), _BUCKET_BLOCK.bit_length() - 1), _MOST_BUCKET_BITS)
-    busy = busy_buckets(texts, len(frequent), bits, least)
     for length in range(1, MOST_WORDS + 1):
-        found = stored(scan(texts, trie, length, least, busy if length == 1 else None), "phrases")
+        sums = stored(sum_shards(texts, trie, length, states, bits, least), "phrase-counts")
         if length > 1:
-            levels.append(found.filter("not longer").select("key", "n"))
+            levels.append((states, sums.filter("not longer")))
         if length < MOST_WORDS:
-            longer = found.filter("longer").select("key").toPandas()["key"].to_numpy(np.int64)
-            trie.add(longer >> 32, longer & 0xFFFFFFFF)
-    held = docs.sparkSession.sparkContext.broadcast((trie, frequent["lang"].tolist(), [bytes(w).decode("utf-8", "replace") for w in frequent["word"]]))
+            longer = longer_phrases(texts, trie, length, least, busy_buckets(sums, bits)).toPandas()["key"].to_numpy(np.int64)
+            parents, words = longer >> 32, longer & 0xFFFFFFFF
+            trie.add(parents, words)
+            states = np.sort(trie.base[parents] + words)
+            # Fewer places have a longer phrase.
+            bits = max(bits - 1, _BUCKET_BLOCK.bit_length() - 1)
+    return spell_phrases(levels, trie, frequent["lang"].tolist(), [bytes(w).decode("utf-8", "replace") for w in frequent["word"]])
+
+
+def spell_phrases(levels: list[tuple[np.ndarray, DataFrame]], trie: PhraseTrie, langs: list[str], names: list[str]) -> DataFrame:
+    """``lang``, ``words`` and occurrences ``a`` of the phrases of all levels, each given as its states and their summed blocks."""
+    sums = reduce(DataFrame.unionByName, [blocks.withColumn("level", F.lit(i)) for i, (_, blocks) in enumerate(levels)])
+    held = sums.sparkSession.sparkContext.broadcast((trie, [states for states, _ in levels], langs, names))
 
     def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, langs, names = held.value
+        own, states, of_word, word = held.value
         for batch in batches:
-            phrases = [own.spell(state) for state in batch["key"]]
-            yield pd.DataFrame({"lang": [langs[p[0]] for p in phrases], "words": [[names[w] for w in p] for p in phrases], "a": batch["n"]})
+            for level, block, data in zip(batch["level"], batch["block"], batch["counts"], strict=True):
+                phrases = [own.spell(state) for state in states[level][block * _BUCKET_BLOCK :][:_BUCKET_BLOCK]]
+                counts = np.frombuffer(data, np.int64)[: len(phrases)]
+                yield pd.DataFrame({"lang": [of_word[p[0]] for p in phrases], "words": [[word[w] for w in p] for p in phrases], "a": counts})
 
-    return reduce(DataFrame.unionByName, levels).mapInPandas(spell, "lang string, words array<string>, a long")
+    return sums.mapInPandas(spell, "lang string, words array<string>, a long")
 
 
 def language_groups(sizes: dict[str, int], most: int = GROUP_WORDS) -> list[list[str]]:
