@@ -20,12 +20,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spindle.operators import matrix
+from spindle.operators.factorise import Loss, factorise
 from spindle.operators.ordering import global_index, top_k_per_group
 from spindle.session import checkpointed, work_path
 from spindle.sources.sinks import write_and_reload
 
 SENTINEL, SENTINEL_VALUE = -1, 3.0
 INT_MAX = 2147483647
+#: Movie factors up to this size are sent to every task.
+SHARED_FACTOR_BYTES = 256 << 20
 
 
 def rating_problem(user: str = "user", movie: str = "movie_id", rating: str = "rating"):
@@ -135,7 +138,14 @@ def fit_als(
     alpha: float = 1.0,
     seed: int = 42,
 ) -> ALSModel:
-    """Alternating least squares on ``user_index, movie_id, rating``."""
+    """Alternating least squares on ``user_index, movie_id, rating``.
+
+    While the movies' factors are small enough to share, each movie's ratings are summed where they lie.
+    A larger catalogue is fitted in blocks of movies, where all ratings of one movie meet in one task.
+    """
+    n_movies = ratings.select("movie_id").distinct().count()
+    if 0 < n_movies * rank * 8 <= SHARED_FACTOR_BYTES:
+        return factorise(ratings, rank, iterations, Loss(reg, implicit, alpha), seed)
     blocks = max(10, ratings.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
         numUserBlocks=blocks,
