@@ -126,8 +126,9 @@ class PhraseTrie:
             if len(tries):
                 base = tries[0]
             else:
-                base = len(self.check) - self.n_words
-                self._grow(self.n_words)
+                # Only new places are surely free.
+                base = len(self.check)
+                self._grow(self.n_words + 1)
             self._place(np.full(len(own), heads[i]), own, np.full(len(own), base))
         left = np.repeat(sizes <= _CROWD, sizes)
         parents, words = parents[left], words[left]

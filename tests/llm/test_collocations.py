@@ -75,3 +75,11 @@ def test_trie_finds_just_the_added_phrases():
     known = set(map(tuple, pairs.tolist()))
     assert at.tolist() == [i for i in range(len(text) - 1) if (text[i], text[i + 1]) in known]
     assert [trie.spell(s) for s in state[:500]] == [text[i : i + 2].tolist() for i in at[:500]]
+
+
+def test_trie_keeps_all_phrases_when_many_words_have_many_followers():
+    rng = np.random.default_rng(4)
+    trie = C.PhraseTrie(200)
+    pairs = np.array([(p, w) for p in range(150) for w in rng.choice(200, rng.integers(33, 190), replace=False)])
+    trie.add(pairs[:, 0], pairs[:, 1])
+    assert (trie.check[trie.base[pairs[:, 0]] + pairs[:, 1]] == pairs[:, 0]).all()
