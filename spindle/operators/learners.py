@@ -31,7 +31,7 @@ def with_vector(df: DataFrame, col: str = "features", out: str = "vec") -> DataF
 
 # ---------------------------------------------------------------- gradient descent
 
-def _row_blocks(df: DataFrame, col: str, response: str, fold: str | None) -> DataFrame:
+def row_blocks(df: DataFrame, col: str, response: str, fold: str | None) -> DataFrame:
     """Rows packed once per Arrow batch as binary float blocks, so that each pass only multiplies matrices."""
 
     def pack(batches):
@@ -87,7 +87,7 @@ def fold_descent(
     """
     if loss not in ("squared", "logistic", "hinge"):
         raise ValueError(loss)
-    blocks = _row_blocks(df, col, response, fold).persist()
+    blocks = row_blocks(df, col, response, fold).persist()
     folds = np.array(held_out, dtype=float)
     w, moving, t_done = np.zeros((len(folds), width)), np.ones(len(folds), dtype=bool), 0
     with np.errstate(over="ignore", invalid="ignore"):
