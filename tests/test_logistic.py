@@ -41,4 +41,5 @@ def test_all_penalties_share_their_passes(spark, tmp_path):
     x, y = made_up_points()
     rows = [(i, 2 * label - 1, "a", 0.0, 1.0, row.tolist()) for i, (row, label) in enumerate(zip(x, y.tolist(), strict=True))]
     spark.createDataFrame(rows, POINTS_SCHEMA).write.parquet(f"{tmp_path}/labeled_points.parquet")
+    assert jobs_of(spark, models.logistic_penalty_grid, str(tmp_path)) < 80
     assert jobs_of(spark, models.regularization_path, str(tmp_path)) < 80
