@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from spindle.operators.learners import row_blocks
 from spindle.operators.prep import WIDTH
 
-_SWEEPS = 1000
+#: Sweeps over all coefficients between two exact solutions, and how often both are repeated at most.
+_SWEEPS = 3
+_ROUNDS = 100
 
 
 def _newton_pass(blocks: DataFrame, w: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,22 +49,32 @@ def _newton_pass(blocks: DataFrame, w: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _quadratic_optimum(a: np.ndarray, b: np.ndarray, l1: np.ndarray, z: np.ndarray) -> np.ndarray:
-    """The ``z`` with the least ``z.a.z / 2 - b.z + l1.|z|``, by coordinate descent and one exact solution for the terms left."""
+    """The ``z`` with the least ``z.a.z / 2 - b.z + l1.|z|``.
+
+    Coordinate descent finds which terms are not zero; a linear system then solves those, as far as no sign changes.
+    """
     z = z.copy()
-    for _ in range(_SWEEPS):
-        before = z.copy()
-        for j in np.flatnonzero(np.diag(a) > 0):
+    used = np.flatnonzero(np.diag(a) > 0)
+    for _ in range(_ROUNDS):
+        for j in np.tile(used, _SWEEPS):
             rest = b[j] - a[j] @ z + a[j, j] * z[j]
             z[j] = np.sign(rest) * max(abs(rest) - l1[j], 0.0) / a[j, j]
-        if np.abs(z - before).max() <= 1e-6 * max(np.abs(z).max(), 1e-6):
+        left = np.flatnonzero(z)
+        own = z[left]
+        exact = np.linalg.lstsq(a[np.ix_(left, left)], b[left] - l1[left] * np.sign(own), rcond=None)[0]
+        crossing = (l1[left] > 0) & (exact * own < 0)
+        share = np.where(crossing, own / np.where(crossing, own - exact, 1.0), 1.0)
+        z[left] = np.where(crossing & (share == share.min(initial=1.0)), 0.0, own + share.min(initial=1.0) * (exact - own))
+        if not crossing.any() and _distance(a @ z - b, z, l1) <= 1e-12 * max(np.abs(b).max(), 1.0):
             break
-    left = np.flatnonzero(z)
-    exact = np.linalg.lstsq(a[np.ix_(left, left)], b[left] - l1[left] * np.sign(z[left]), rcond=None)[0]
-    if ((np.sign(exact) == np.sign(z[left])) | (l1[left] == 0)).all():
-        z[left] = exact
     return z
 
 
+def _distance(slope: np.ndarray, w: np.ndarray, l1: np.ndarray) -> float:
+    """How far ``w`` is from an optimum: the largest slope that the L1 penalty doesn't balance."""
+    return np.where(w != 0, np.abs(slope + l1 * np.sign(w)), np.maximum(np.abs(slope) - l1, 0.0)).max()
+
+
 def logistic_fits(
     df: DataFrame, penalties: list[tuple[float, float]], response: str = "y", width: int = WIDTH, col: str = "features",
     tol: float = 1e-10, most_passes: int = 200,
@@ -88,9 +100,7 @@ def logistic_fits(
                     still.append(i)
                 continue
             w[i], best[i] = x, value
-            slope = g + l2[i] * x
-            off = np.where(x != 0, np.abs(slope + l1[i] * np.sign(x)), np.maximum(np.abs(slope) - l1[i], 0.0))
-            if off.max() > tol:
+            if _distance(g + l2[i] * x, x, l1[i]) > tol:
                 tried[i] = _quadratic_optimum(h + np.diag(l2[i]), h @ x - g, l1[i], x)
                 still.append(i)
         moving = np.array(still, dtype=int)
