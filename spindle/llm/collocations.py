@@ -1,16 +1,14 @@
 """Phrases whose words stand together more often than apart, per language.
 
-Phrases of up to four words are found level by level.  The phrases known so far lie in a double-array
-trie that every task gets.  A task holds its texts as word numbers and moves the trie states of all
-positions on by one word at a time; the states that accept are counted by state and summed over the
-tasks.  A phrase can only be frequent if both phrases without its first or last word are, so only
-positions where both are found give phrases for the next level.  Longer phrases are so many that they
-are first counted by a hash; only those whose hash comes up often enough can be frequent.
+Phrases of up to four words are found level by level.  At each length all phrases are first counted by
+a hash, in a table of bounded size; only those whose bucket comes up often enough can be frequent.  A
+phrase can only be frequent if both phrases without its first or last word are, so longer phrases are
+looked for just where two shorter ones overlap.  In the end the phrases left at all lengths are counted
+by their text, so the hash decides only what is counted, never a count.
 
 A null language is ``und``; null texts are empty.  Words are compared after lower-casing A-Z.
-The words and phrases with ``least`` occurrences must fit in the memory of the driver and of each
-worker: about 100 bytes a word and 30 a phrase.  Languages are mined one group after another, so only
-the largest language counts; raise ``least`` with the size of its texts.
+The driver holds one bit for each bucket and length, a task also a byte for each bucket: neither grows with
+the number of words or phrases.  Languages are mined one group after another, so that few phrases share a bucket.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import reduce
-from itertools import repeat
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -33,16 +31,17 @@ TOP = 2000
 #: A phrase goes if a longer one that holds it has at least this percentage of its occurrences.
 ABSORBED_PERCENT = 80
 SCORE_SCALE = 2_000_000
-#: Languages are mined together as long as they have at most so many frequent words.
-GROUP_WORDS = 2_000_000
+#: Languages are mined together as long as they have at most so many words of text.
+GROUP_WORDS = 1 << 30
 
 _BREAK = b"."
 _SEPARATORS = bytes.maketrans(b",;:!?\n\v\f\r\t", b"......... ")
-_BLOCK = 1 << 20
-#: A task passes its counts on when it holds so many keys.
-_FLUSH = 1 << 20
-#: Longer phrases are counted first in buckets, one for about four words of text but no more than this (one byte
-#: each in a task).  With more text, more rare phrases share a bucket and are counted like frequent ones.
+#: A task looks at so many words at once.
+_BLOCK = 1 << 19
+#: It passes on the counts of so many phrases at once.
+_FLUSH = 1 << 16
+#: There is one bucket for about four words of text but no more than this (one byte each in a task).  With more
+#: text, more rare phrases share a bucket and are counted like frequent ones.
 _MOST_BUCKET_BITS = 27
 #: Buckets are summed in blocks of so many, and sent in so many blocks at once.
 _BUCKET_BLOCK = 1 << 13
@@ -67,27 +66,16 @@ def tokens(text: bytes) -> Iterator[list[bytes]]:
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """``lang``, ``word`` (as bytes) and its number of occurrences ``n``."""
+    """``lang`` and the number ``n`` of all its words."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: dict[str, Counter] = {}
-
-        def rows() -> Iterator[pd.DataFrame]:
-            for lang, own in found.items():
-                yield pd.DataFrame({"lang": lang, "word": list(own), "n": list(own.values())})
-            found.clear()
-
+        found: Counter[str] = Counter()
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"], strict=True):
-                own = found.setdefault(lang, Counter())
-                for block in tokens(text):
-                    own.update(block)
-                own.pop(_BREAK, None)
-            if sum(map(len, found.values())) > _FLUSH:
-                yield from rows()
-        yield from rows()
+                found[lang] += sum(len(block) - block.count(_BREAK) for block in tokens(text))
+        yield pd.DataFrame({"lang": list(found), "n": list(found.values())})
 
-    return docs.mapInPandas(count, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    return docs.mapInPandas(count, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 class PhraseTrie:
@@ -168,177 +156,129 @@ class PhraseTrie:
         return [int(state), *reversed(word_numbers)]
 
 
-def encode(docs: DataFrame, numbers: dict[str, dict[bytes, int]]) -> DataFrame:
-    """All texts of the given languages as word numbers, in blocks of 32-bit integers.
+class WordBlock:
+    """Consecutive words of many texts, with ``.`` after each piece and text.
 
-    Words without a number and the ends of pieces and texts get the first unused number.
+    The first ``seen`` words ended the block before, and phrases that end there were counted with it.
     """
-    held = docs.sparkSession.sparkContext.broadcast(numbers)
-
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, parts, size = held.value, [], 0
-        none = sum(map(len, own.values()))
-        for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"], strict=True):
-                for block in tokens(text) if lang in own else ():
-                    parts.append(np.fromiter(map(own[lang].get, block, repeat(none)), np.int32, len(block)))
-                    size += len(block)
-                parts.append(np.array([none], np.int32))
-                if size > _BLOCK:
-                    yield pd.DataFrame({"words": [np.concatenate(parts).tobytes()]})
-                    parts, size = [], 0
-        if size:
-            yield pd.DataFrame({"words": [np.concatenate(parts).tobytes()]})
-
-    return docs.mapInPandas(number, "words binary")
-
 
-def _pair_buckets(first: np.ndarray, second: np.ndarray, bits: int) -> np.ndarray:
-    mixed = first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + second.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return (mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - bits)).astype(np.int64)
+    def __init__(self, words: list[bytes], langs: list[str], seen: int) -> None:
+        self.words, self.langs, self.seen = words, langs, seen
+        self.word, vocabulary = pd.factorize(np.array(words, object))
+        self.lang, names = pd.factorize(np.array(langs, object))
+        self.inside = np.array([w != _BREAK for w in vocabulary])[self.word]
+        self.hashes = pd.util.hash_array(vocabulary, categorize=False)[self.word] + pd.util.hash_array(names, categorize=False)[self.lang]
 
+    def places(self, busy: list[np.ndarray], bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length the places where a phrase begins that may be frequent, and its bucket.
 
-def _followed(trie: PhraseTrie, text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The states of all phrases of ``length`` words in a text; then state and next word where that next word ends a known phrase too."""
-    at, state = trie.advance(text, length)
-    both = np.flatnonzero(np.diff(at) == 1)
-    return state, state[both].astype(np.int64), text[at[both] + length]
-
-
-def sum_shards(texts: DataFrame, trie: PhraseTrie, length: int, states: np.ndarray, bits: int, least: int) -> DataFrame:
-    """Occurrences of the phrases that lead to ``states``, and of longer ones by bucket, in blocks: ``longer, block, counts``.
-
-    A task counts both in arrays and sends their filled blocks, so no phrase is a row here.  Buckets stop at ``least`` (255 at most).
+        ``busy`` has the full buckets of the first lengths.  One more length follows, if there is one.
+        """
+        phrase, possible = self.hashes, self.inside
+        for length in range(1, min(len(busy) + 1, MOST_WORDS) + 1):
+            at = np.flatnonzero(possible)
+            bucket = (phrase[at] * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - bits)).astype(np.int64)
+            if length <= len(busy):
+                full = busy[length - 1][bucket >> 3] >> (7 - (bucket & 7)).astype(np.uint8) & 1 > 0
+                at, bucket = at[full], bucket[full]
+            yield at, bucket
+            possible = np.zeros(len(possible), bool)
+            possible[at] = True
+            possible = possible[:-1] & possible[1:]
+            phrase = phrase[:-1] * np.uint64(0x9E3779B97F4A7C15) + self.hashes[length:]
+
+
+def word_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[WordBlock]:
+    """The words of all texts in blocks of bounded size."""
+    words: list[bytes] = []
+    langs: list[str] = []
+    seen = 0
+    for batch in batches:
+        for lang, text in zip(batch["lang"], batch["text"], strict=True):
+            for part in chain(tokens(text), [[_BREAK]]):
+                words += part
+                langs += [lang] * len(part)
+                if len(words) > _BLOCK:
+                    yield WordBlock(words, langs, seen)
+                    # A phrase can begin in one block and end in the next.
+                    words, langs = words[1 - MOST_WORDS :], langs[1 - MOST_WORDS :]
+                    seen = len(words)
+    if len(words) > seen:
+        yield WordBlock(words, langs, seen)
+
+
+def busy_buckets(docs: DataFrame, busy: list[np.ndarray], bits: int, least: int) -> np.ndarray:
+    """One bit for each bucket: whether the phrases one word longer than those of ``busy`` fill it with ``least`` occurrences.
+
+    A task counts in an array and sends its filled blocks, so no phrase is a row here.  Counts stop at ``least`` (255 at most).
     """
-    held = texts.sparkSession.sparkContext.broadcast((trie, states))
-    enough = min(least, 255)
-    schema = "longer boolean, block int, counts binary"
-
-    def rows(longer: bool, table: np.ndarray) -> Iterator[pd.DataFrame]:
-        table = np.pad(table, (0, -len(table) % _BUCKET_BLOCK)).reshape(-1, _BUCKET_BLOCK)
-        filled = np.flatnonzero(table.any(axis=1))
-        for at in range(0, len(filled), _BLOCKS_SENT):
-            blocks = filled[at : at + _BLOCKS_SENT]
-            yield pd.DataFrame({"longer": longer, "block": blocks, "counts": [table[i].tobytes() for i in blocks]})
+    held = docs.sparkSession.sparkContext.broadcast(busy)
+    enough, length = min(least, 255), len(busy) + 1
+    schema = "block int, counts binary"
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, wanted = held.value
-        accepted = np.zeros(len(own.check) if len(wanted) else 0, np.int64)
-        buckets = np.zeros(1 << bits if length < MOST_WORDS else 0, np.uint8)
-        for batch in batches:
-            for data in batch["words"]:
-                state, start, word = _followed(own, np.frombuffer(data, np.int32), length)
-                if len(accepted):
-                    accepted += np.bincount(state, minlength=len(accepted))
-                if len(buckets):
-                    bucket, n = np.unique(_pair_buckets(start, word, bits), return_counts=True)
-                    buckets[bucket] = np.minimum(buckets[bucket] + n, enough)
-        yield from rows(False, accepted[wanted])
-        yield from rows(True, buckets)
+        counts = np.zeros(1 << bits, np.uint8)
+        for block in word_blocks(batches):
+            *_, (at, bucket) = block.places(held.value, bits)
+            found, n = np.unique(bucket[at + length > block.seen], return_counts=True)
+            counts[found] = np.minimum(counts[found] + n, enough)
+        table = counts.reshape(-1, _BUCKET_BLOCK)
+        filled = np.flatnonzero(table.any(axis=1))
+        for i in range(0, len(filled), _BLOCKS_SENT):
+            blocks = filled[i : i + _BLOCKS_SENT]
+            yield pd.DataFrame({"block": blocks, "counts": [table[b].tobytes() for b in blocks]})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict[tuple[bool, int], np.ndarray] = {}
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for longer, block, data in zip(batch["longer"], batch["block"], batch["counts"], strict=True):
-                if longer:
-                    both = sums.get((longer, block), 0) + np.frombuffer(data, np.uint8).astype(np.uint16)
-                    sums[longer, block] = np.minimum(both, enough).astype(np.uint8)
-                else:
-                    sums[longer, block] = sums.get((longer, block), 0) + np.frombuffer(data, np.int64)
-        for (longer, block), counts in sums.items():
-            data = np.packbits(counts >= enough) if longer else counts
-            yield pd.DataFrame({"longer": [longer], "block": [block], "counts": [data.tobytes()]})
-
-    return texts.mapInPandas(count, schema).repartition("longer", "block").mapInPandas(add, schema)
-
-
-def busy_buckets(sums: DataFrame, bits: int) -> np.ndarray:
-    """One bit for each bucket of ``sum_shards``: whether it is full."""
-    busy = np.zeros(((1 << bits) // _BUCKET_BLOCK, _BUCKET_BLOCK // 8), np.uint8)
-    for row in sums.filter("longer").collect():
-        busy[row.block] = np.frombuffer(row.counts, np.uint8)
-    return busy.reshape(-1)
-
+            for block, data in zip(batch["block"], batch["counts"], strict=True):
+                both = sums.get(block, 0) + np.frombuffer(data, np.uint8).astype(np.uint16)
+                sums[block] = np.minimum(both, enough).astype(np.uint8)
+        for block, counts in sums.items():
+            yield pd.DataFrame({"block": [block], "counts": [np.packbits(counts >= enough).tobytes()]})
 
-def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    found, at = np.unique(np.concatenate(keys), return_inverse=True)
-    return found, np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)
+    full = np.zeros(((1 << bits) // _BUCKET_BLOCK, _BUCKET_BLOCK // 8), np.uint8)
+    for row in docs.mapInPandas(count, schema).repartition("block").mapInPandas(add, schema).toLocalIterator():
+        full[row.block] = np.frombuffer(row.counts, np.uint8)
+    return full.reshape(-1)
 
 
-def longer_phrases(texts: DataFrame, trie: PhraseTrie, length: int, least: int, busy: np.ndarray) -> DataFrame:
-    """The phrases with ``least`` occurrences that are one word longer than ``length``: a state and the next word, packed in ``key``.
-
-    Only phrases in ``busy`` buckets are counted; the others are too rare.
-    """
-    held = texts.sparkSession.sparkContext.broadcast((trie, busy))
+def count_phrases(docs: DataFrame, busy: list[np.ndarray], bits: int) -> DataFrame:
+    """``lang``, ``phrase`` and occurrences ``a`` of the phrases of all lengths in ``busy`` buckets."""
+    held = docs.sparkSession.sparkContext.broadcast(busy)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, buckets = held.value
-        keys: list[np.ndarray] = [np.empty(0, np.int64)]
-        counts: list[np.ndarray] = [np.empty(0, np.int64)]
-        for batch in batches:
-            for data in batch["words"]:
-                _, start, word = _followed(own, np.frombuffer(data, np.int32), length)
-                bucket = _pair_buckets(start, word, (8 * len(buckets)).bit_length() - 1)
-                full = buckets[bucket >> 3] >> (7 - (bucket & 7)).astype(np.uint8) & 1 > 0
-                key, n = np.unique(start[full] << 32 | word[full], return_counts=True)
-                keys.append(key)
-                counts.append(n)
-                if sum(map(len, keys)) > 2 * _FLUSH:
-                    key, n = _merged(keys, counts)
-                    if len(key) > _FLUSH:
-                        yield pd.DataFrame({"key": key, "n": n})
-                        key, n = key[:0], n[:0]
-                    keys, counts = [key], [n]
-        key, n = _merged(keys, counts)
-        yield pd.DataFrame({"key": key, "n": n})
-
-    return texts.mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).select("key")
-
-
-def mine_group(docs: DataFrame, frequent: pd.DataFrame, least: int) -> DataFrame:
-    """``lang``, ``words`` and occurrences ``a`` of the phrases of two to four of the ``frequent`` words.
-
-    ``frequent`` has ``lang``, ``word`` and ``n``: all of them, and no more than fit in memory.
-    """
-    numbers: dict[str, dict[bytes, int]] = {}
-    for i, (lang, word) in enumerate(zip(frequent["lang"], frequent["word"], strict=True)):
-        numbers.setdefault(lang, {})[bytes(word)] = i
-    texts = stored(encode(docs, numbers), "encoded")
-    trie, levels, states = PhraseTrie(len(frequent)), [], np.empty(0, np.int64)
-    bits = min(max(int(frequent["n"].sum() // 4).bit_length(), _BUCKET_BLOCK.bit_length() - 1), _MOST_BUCKET_BITS)
-    for length in range(1, MOST_WORDS + 1):
-        sums = stored(sum_shards(texts, trie, length, states, bits, least), "phrase-counts")
-        if length > 1:
-            levels.append((states, sums.filter("not longer")))
-        if length < MOST_WORDS:
-            longer = longer_phrases(texts, trie, length, least, busy_buckets(sums, bits)).toPandas()["key"].to_numpy(np.int64)
-            parents, words = longer >> 32, longer & 0xFFFFFFFF
-            trie.add(parents, words)
-            states = np.sort(trie.base[parents] + words)
-            # Fewer places have a longer phrase.
-            bits = max(bits - 1, _BUCKET_BLOCK.bit_length() - 1)
-    return spell_phrases(levels, trie, frequent["lang"].tolist(), [bytes(w).decode("utf-8", "replace") for w in frequent["word"]])
-
-
-def spell_phrases(levels: list[tuple[np.ndarray, DataFrame]], trie: PhraseTrie, langs: list[str], names: list[str]) -> DataFrame:
-    """``lang``, ``words`` and occurrences ``a`` of the phrases of all levels, each given as its states and their summed blocks."""
-    sums = reduce(DataFrame.unionByName, [blocks.withColumn("level", F.lit(i)) for i, (_, blocks) in enumerate(levels)])
-    held = sums.sparkSession.sparkContext.broadcast((trie, [states for states, _ in levels], langs, names))
-
-    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, states, of_word, word = held.value
-        for batch in batches:
-            for level, block, data in zip(batch["level"], batch["block"], batch["counts"], strict=True):
-                phrases = [own.spell(state) for state in states[level][block * _BUCKET_BLOCK :][:_BUCKET_BLOCK]]
-                counts = np.frombuffer(data, np.int64)[: len(phrases)]
-                yield pd.DataFrame({"lang": [of_word[p[0]] for p in phrases], "words": [[word[w] for w in p] for p in phrases], "a": counts})
-
-    return sums.mapInPandas(spell, "lang string, words array<string>, a long")
+        for block in word_blocks(batches):
+            # Phrases are numbered within the block by the number of all but the last word, and the last word.
+            number = block.lang
+            for length, (at, _) in enumerate(block.places(held.value, bits), 1):
+                own, distinct = pd.factorize(number[at] << 32 | block.word[at + length - 1])
+                n = np.bincount(own, at + length > block.seen, len(distinct)).astype(np.int64)
+                start = np.zeros(len(distinct), np.int64)
+                start[own] = at
+                number = np.zeros(len(block.words), np.int64)
+                number[at] = own
+                start, n = start[n > 0], n[n > 0]
+                for i in range(0, len(start), _FLUSH):
+                    some = start[i : i + _FLUSH].tolist()
+                    phrases = [b" ".join(block.words[j : j + length]) for j in some]
+                    yield pd.DataFrame({"lang": [block.langs[j] for j in some], "phrase": phrases, "n": n[i : i + _FLUSH]})
+
+    counts = docs.mapInPandas(count, "lang string, phrase binary, n long")
+    return counts.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("a"))
+
+
+def mine_group(docs: DataFrame, n_words: int, least: int) -> DataFrame:
+    """``lang``, ``words`` and occurrences ``a`` of all phrases of one to four words with at least ``least`` in texts of about ``n_words``."""
+    bits = min(max((n_words // 4).bit_length(), _BUCKET_BLOCK.bit_length() - 1), _MOST_BUCKET_BITS)
+    busy: list[np.ndarray] = []
+    for _ in range(MOST_WORDS):
+        busy.append(busy_buckets(docs, busy, bits, least))
+    return count_phrases(docs, busy, bits).filter(F.col("a") >= least).select("lang", F.split("phrase", " ").alias("words"), "a")
 
 
 def language_groups(sizes: dict[str, int], most: int = GROUP_WORDS) -> list[list[str]]:
-    """Languages in groups of at most ``most`` frequent words; a larger language is a group by itself."""
+    """Languages in groups of at most ``most`` words of text; a larger language is a group by itself."""
     groups: list[list[str]] = []
     room = 0
     for lang, size in sorted(sizes.items()):
@@ -385,15 +325,12 @@ def rank_phrases(phrases: DataFrame, totals: DataFrame, top: int = TOP) -> DataF
 def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFrame:
     """Each language's ``top`` phrases: ``a`` occurrences, those of the parts of the weakest cut (``l``, ``r``), all words ``n``."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    words = stored(count_words(texts), "words")
-    frequent = words.filter(F.col("n") >= least)
-    sizes = dict(frequent.groupBy("lang").count().collect())
+    totals = stored(count_words(texts), "words")
+    sizes = dict(totals.collect())
     groups = [
-        mine_group(texts, frequent.filter(F.col("lang").isin(langs)).select("lang", "word", "n").toPandas(), least) for langs in language_groups(sizes)
+        mine_group(texts.filter(F.col("lang").isin(langs)), sum(sizes[lang] for lang in langs), least) for langs in language_groups(sizes) or [[]]
     ]
-    singles = frequent.select("lang", F.array(F.col("word").cast("string")).alias("words"), F.col("n").alias("a"))
-    phrases = stored(reduce(DataFrame.unionByName, groups, singles), "phrases")
-    return rank_phrases(phrases, words.groupBy("lang").agg(F.sum("n").alias("n")), top)
+    return rank_phrases(stored(reduce(DataFrame.unionByName, groups), "phrases"), totals, top)
 
 
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,19 @@ def test_languages_can_be_mined_apart(spark, monkeypatch):
     assert sorted(map(tuple, C.collocations(df, 10).collect())) == plain(docs, 10, 2000)
 
 
+def test_words_and_phrases_stay_off_the_driver(spark, monkeypatch):
+    docs = made_up(5, 60)
+    df = spark.createDataFrame([(i, *d, "w", 1, "x") for i, d in enumerate(docs)], DOCS)
+
+    def refuse(_):
+        raise AssertionError("a table of words or phrases came whole to the driver")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(df), "toPandas", refuse)
+        found = C.collocations(df, 10)
+    assert sorted(map(tuple, found.collect())) == plain(docs, 10, 2000)
+
+
 def test_language_groups_stay_below_the_limit():
     assert C.language_groups({"a": 5, "b": 6, "c": 30, "d": 1}, 10) == [["a"], ["b"], ["c"], ["d"]]
     assert C.language_groups({"a": 5, "b": 5, "c": 1}, 10) == [["a", "b"], ["c"]]
