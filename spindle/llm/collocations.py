@@ -43,9 +43,10 @@ _FLUSH = 1 << 16
 #: There is one bucket for about four words of text but no more than this (one byte each in a task).  With more
 #: text, more rare phrases share a bucket and are counted like frequent ones.
 _MOST_BUCKET_BITS = 27
-#: Buckets are summed in blocks of so many, and sent in so many blocks at once.
-_BUCKET_BLOCK = 1 << 13
-_BLOCKS_SENT = 128
+_LEAST_BUCKET_BITS = 13
+#: Buckets are summed in so many blocks, and sent in so many at once.
+_BUCKET_BLOCKS = 256
+_BLOCKS_SENT = 8
 _ROOT = -2
 _FREE = -1
 #: Parents with more children than this are placed one by one.
@@ -166,26 +167,32 @@ class WordBlock:
         self.words, self.langs, self.seen = words, langs, seen
         self.word, vocabulary = pd.factorize(np.array(words, object))
         self.lang, names = pd.factorize(np.array(langs, object))
-        self.inside = np.array([w != _BREAK for w in vocabulary])[self.word]
-        self.hashes = pd.util.hash_array(vocabulary, categorize=False)[self.word] + pd.util.hash_array(names, categorize=False)[self.lang]
+        inside = np.array([w != _BREAK for w in vocabulary])[self.word]
+        mixed = pd.util.hash_array(vocabulary, categorize=False)[self.word] + pd.util.hash_array(names, categorize=False)[self.lang]
+        #: 32 bits for each word and language; 0 for the end of a piece.
+        self.hashes = np.where(inside, mixed >> np.uint64(32) | np.uint64(1), np.uint64(0)).astype(np.uint32)
 
-    def places(self, busy: list[np.ndarray], bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length the places where a phrase begins that may be frequent, and its bucket.
 
-        ``busy`` has the full buckets of the first lengths.  One more length follows, if there is one.
-        """
-        phrase, possible = self.hashes, self.inside
-        for length in range(1, min(len(busy) + 1, MOST_WORDS) + 1):
-            at = np.flatnonzero(possible)
-            bucket = (phrase[at] * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - bits)).astype(np.int64)
-            if length <= len(busy):
-                full = busy[length - 1][bucket >> 3] >> (7 - (bucket & 7)).astype(np.uint8) & 1 > 0
-                at, bucket = at[full], bucket[full]
-            yield at, bucket
-            possible = np.zeros(len(possible), bool)
-            possible[at] = True
-            possible = possible[:-1] & possible[1:]
-            phrase = phrase[:-1] * np.uint64(0x9E3779B97F4A7C15) + self.hashes[length:]
+def places(hashes: np.ndarray, busy: list[np.ndarray], bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length the places where a phrase begins that may be frequent, and its bucket.
+
+    ``hashes`` are those of a ``WordBlock``; ``busy`` has the full buckets of the first lengths.  One more length
+    follows, if there is one.
+    """
+    hashes = hashes.astype(np.uint64)
+    phrase, possible = hashes, hashes > 0
+    for length in range(1, min(len(busy) + 1, MOST_WORDS) + 1):
+        at = np.flatnonzero(possible)
+        mixed = phrase[at] * np.uint64(0xD6E8FEB86659FD93)
+        bucket = ((mixed ^ mixed >> np.uint64(32)) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(64 - bits)).astype(np.int64)
+        if length <= len(busy):
+            full = busy[length - 1][bucket >> 3] >> (7 - (bucket & 7)).astype(np.uint8) & 1 > 0
+            at, bucket = at[full], bucket[full]
+        yield at, bucket
+        possible = np.zeros(len(possible), bool)
+        possible[at] = True
+        possible = possible[:-1] & possible[1:]
+        phrase = phrase[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[length:]
 
 
 def word_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[WordBlock]:
@@ -207,22 +214,35 @@ def word_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[WordBlock]:
         yield WordBlock(words, langs, seen)
 
 
-def busy_buckets(docs: DataFrame, busy: list[np.ndarray], bits: int, least: int) -> np.ndarray:
+def hash_words(docs: DataFrame) -> DataFrame:
+    """The hashes of all words in blocks, ``seen, hashes``, so that later passes need no text."""
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block in word_blocks(batches):
+            yield pd.DataFrame({"seen": [block.seen], "hashes": [block.hashes.tobytes()]})
+
+    return docs.mapInPandas(encode, "seen long, hashes binary")
+
+
+def busy_buckets(hashed: DataFrame, busy: list[np.ndarray], bits: int, least: int) -> np.ndarray:
     """One bit for each bucket: whether the phrases one word longer than those of ``busy`` fill it with ``least`` occurrences.
 
     A task counts in an array and sends its filled blocks, so no phrase is a row here.  Counts stop at ``least`` (255 at most).
+    There is one task for each core, as each sends an array of the same size.
     """
-    held = docs.sparkSession.sparkContext.broadcast(busy)
+    hashed = hashed.coalesce(hashed.sparkSession.sparkContext.defaultParallelism)
+    held = hashed.sparkSession.sparkContext.broadcast(busy)
     enough, length = min(least, 255), len(busy) + 1
     schema = "block int, counts binary"
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(1 << bits, np.uint8)
-        for block in word_blocks(batches):
-            *_, (at, bucket) = block.places(held.value, bits)
-            found, n = np.unique(bucket[at + length > block.seen], return_counts=True)
-            counts[found] = np.minimum(counts[found] + n, enough)
-        table = counts.reshape(-1, _BUCKET_BLOCK)
+        for batch in batches:
+            for seen, data in zip(batch["seen"], batch["hashes"], strict=True):
+                *_, (at, bucket) = places(np.frombuffer(data, np.uint32), held.value, bits)
+                found, n = np.unique(bucket[at + length > seen], return_counts=True)
+                counts[found] = np.minimum(counts[found] + n, enough)
+        table = counts.reshape(_BUCKET_BLOCKS, -1)
         filled = np.flatnonzero(table.any(axis=1))
         for i in range(0, len(filled), _BLOCKS_SENT):
             blocks = filled[i : i + _BLOCKS_SENT]
@@ -237,8 +257,8 @@ def busy_buckets(docs: DataFrame, busy: list[np.ndarray], bits: int, least: int)
         for block, counts in sums.items():
             yield pd.DataFrame({"block": [block], "counts": [np.packbits(counts >= enough).tobytes()]})
 
-    full = np.zeros(((1 << bits) // _BUCKET_BLOCK, _BUCKET_BLOCK // 8), np.uint8)
-    for row in docs.mapInPandas(count, schema).repartition("block").mapInPandas(add, schema).toLocalIterator():
+    full = np.zeros((_BUCKET_BLOCKS, (1 << bits) // _BUCKET_BLOCKS // 8), np.uint8)
+    for row in hashed.mapInPandas(count, schema).repartition("block").mapInPandas(add, schema).collect():
         full[row.block] = np.frombuffer(row.counts, np.uint8)
     return full.reshape(-1)
 
@@ -251,7 +271,7 @@ def count_phrases(docs: DataFrame, busy: list[np.ndarray], bits: int) -> DataFra
         for block in word_blocks(batches):
             # Phrases are numbered within the block by the number of all but the last word, and the last word.
             number = block.lang
-            for length, (at, _) in enumerate(block.places(held.value, bits), 1):
+            for length, (at, _) in enumerate(places(block.hashes, held.value, bits), 1):
                 own, distinct = pd.factorize(number[at] << 32 | block.word[at + length - 1])
                 n = np.bincount(own, at + length > block.seen, len(distinct)).astype(np.int64)
                 start = np.zeros(len(distinct), np.int64)
@@ -270,10 +290,11 @@ def count_phrases(docs: DataFrame, busy: list[np.ndarray], bits: int) -> DataFra
 
 def mine_group(docs: DataFrame, n_words: int, least: int) -> DataFrame:
     """``lang``, ``words`` and occurrences ``a`` of all phrases of one to four words with at least ``least`` in texts of about ``n_words``."""
-    bits = min(max((n_words // 4).bit_length(), _BUCKET_BLOCK.bit_length() - 1), _MOST_BUCKET_BITS)
+    bits = min(max((n_words // 4).bit_length(), _LEAST_BUCKET_BITS), _MOST_BUCKET_BITS)
+    hashed = stored(hash_words(docs), "hashed-words")
     busy: list[np.ndarray] = []
     for _ in range(MOST_WORDS):
-        busy.append(busy_buckets(docs, busy, bits, least))
+        busy.append(busy_buckets(hashed, busy, bits, least))
     return count_phrases(docs, busy, bits).filter(F.col("a") >= least).select("lang", F.split("phrase", " ").alias("words"), "a")
 
 

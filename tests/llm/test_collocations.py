@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 
 from spindle.llm import collocations as C
 
@@ -73,6 +74,23 @@ def test_words_and_phrases_stay_off_the_driver(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == plain(docs, 10, 2000)
 
 
+def test_phrases_across_blocks_count_once(monkeypatch):
+    docs = pd.DataFrame([(lang, text.encode()) for text, lang in made_up(6, 40)], columns=["lang", "text"])
+    busy = [np.full(1024, 255, np.uint8)] * C.MOST_WORDS
+
+    def counts():
+        found = Counter()
+        for block in C.word_blocks([docs]):
+            for length, (at, _) in enumerate(C.places(block.hashes, busy, 13), 1):
+                found.update((block.langs[i], *block.words[i : i + length]) for i in at[at + length > block.seen])
+        return found
+
+    whole = counts()
+    monkeypatch.setattr(C, "_BLOCK", 50)
+    assert len(list(C.word_blocks([docs]))) > 10
+    assert counts() == whole
+
+
 def test_language_groups_stay_below_the_limit():
     assert C.language_groups({"a": 5, "b": 6, "c": 30, "d": 1}, 10) == [["a"], ["b"], ["c"], ["d"]]
     assert C.language_groups({"a": 5, "b": 5, "c": 1}, 10) == [["a", "b"], ["c"]]
