@@ -36,12 +36,17 @@ def _sparse_values(terms: Column, width: int) -> Column:
         F.when(t.rlike(r"^\d{1,9}:"), F.substring_index(t, ":", 1).cast("int")).alias("i"),
         finite_number(F.regexp_replace(t, r"^\d+:", "")).alias("v"),
     ))
-    sound = F.forall(parsed, lambda t: F.coalesce(t["i"].between(1, width) & t["v"].isNotNull(), F.lit(False)))
-    once = F.size(F.array_distinct(F.transform(parsed, lambda t: t["i"]))) == F.size(parsed)
-    dense = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda i: F.coalesce(
-        F.get(F.filter(parsed, lambda t: t["i"] == i), F.lit(0))["v"], F.lit(0.0)
-    ))
-    return F.when(sound & once, dense)
+
+    def dense(terms: Column) -> Column:
+        sound = F.forall(terms, lambda t: F.coalesce(t["i"].between(1, width) & t["v"].isNotNull(), F.lit(False)))
+        once = F.size(F.array_distinct(F.transform(terms, lambda t: t["i"]))) == F.size(terms)
+        values = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda i: F.coalesce(
+            F.get(F.filter(terms, lambda t: t["i"] == i), F.lit(0))["v"], F.lit(0.0)
+        ))
+        return F.when(sound & once, values)
+
+    # As the element of an array, the terms are parsed once and not for each value.
+    return F.transform(F.array(parsed), dense)[0]
 
 
 def _fields(layout: str, width: int) -> tuple[Column, Column]:
@@ -63,15 +68,18 @@ def _fields(layout: str, width: int) -> tuple[Column, Column]:
 def read_text_points(spark: SparkSession, path: str, layout: str, width: int = WIDTH) -> tuple[DataFrame, DataFrame]:
     """Valid observations ``layout, label, features`` of one folder, and its other lines with a reason."""
     label, features = _fields(layout, width)
-    rows = spark.read.text(path).select(
-        F.lit(layout).alias("layout"), finite_number(label).alias("label"), features.alias("features"), "value"
-    )
-    reason = (
-        F.when(F.col("label").isNull(), "bad label")
-        .when(F.col("features").isNull() | F.exists("features", lambda x: x.isNull()), "malformed value")
-        .when(F.size("features") != width, "wrong width")
-    )
-    rows = rows.withColumn("reason", reason)
+
+    def judged(row: Column) -> Column:
+        reason = (
+            F.when(row["label"].isNull(), "bad label")
+            .when(row["features"].isNull() | F.exists(row["features"], lambda x: x.isNull()), "malformed value")
+            .when(F.size(row["features"]) != width, "wrong width")
+        )
+        return F.struct(row["label"].alias("label"), row["features"].alias("features"), row["value"].alias("value"), reason.alias("reason"))
+
+    parsed = F.struct(finite_number(label).alias("label"), features.alias("features"), F.col("value").alias("value"))
+    # Filters stay behind a generator, so a line isn't parsed again for each use of its fields.
+    rows = spark.read.text(path).select(F.inline(F.transform(F.array(parsed), judged))).withColumn("layout", F.lit(layout))
     return (rows.filter("reason IS NULL").select("layout", "label", "features"),
             rows.filter("reason IS NOT NULL").select("layout", F.col("value").alias("line"), "reason"))
 

@@ -27,6 +27,13 @@ def test_text_points_keep_valid_lines_and_set_others_aside(spark, tmp_path, layo
     assert quarantine.filter("reason IS NULL").isEmpty()
 
 
+@pytest.mark.parametrize("layout", ["comma", "pipe", "tab", "libsvm"])
+def test_text_points_parse_a_line_once(spark, tmp_path, layout):
+    for table in read_text_points(spark, written(tmp_path, "1"), layout):
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("transform(split(") + plan.count("transform(slice(split(") <= 1
+
+
 def test_plain_readers(spark, tmp_path):
     path = written(tmp_path, "1 2\t3", "", "4 5 6")
     assert [r.value for r in text.read_lines(spark, path).collect()] == ["1 2\t3", "", "4 5 6"]
