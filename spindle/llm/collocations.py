@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindle.llm.common import documents, stored
+from spindle.session import work_path
 
 LEAST = 30
 MOST_WORDS = 4
@@ -37,7 +38,9 @@ GROUP_WORDS = 1 << 30
 _BREAK = b"."
 _SEPARATORS = bytes.maketrans(b",;:!?\n\v\f\r\t", b"......... ")
 #: A task looks at so many words at once.
-_BLOCK = 1 << 19
+_BLOCK = 1 << 17
+#: It is given the hashes of so many blocks at once.
+_BLOCKS_READ = 8
 #: It passes on the counts of so many phrases at once.
 _FLUSH = 1 << 16
 #: There is one bucket for about four words of text but no more than this (one byte each in a task).  With more
@@ -215,13 +218,20 @@ def word_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[WordBlock]:
 
 
 def hash_words(docs: DataFrame) -> DataFrame:
-    """The hashes of all words in blocks, ``seen, hashes``, so that later passes need no text."""
+    """Store the hashes of all words in blocks, ``seen, hashes``, so that later passes need no text.
+
+    A row is large, so the table is read in a session of its own that hands Python few rows at once.
+    """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in word_blocks(batches):
             yield pd.DataFrame({"seen": [block.seen], "hashes": [block.hashes.tobytes()]})
 
-    return docs.mapInPandas(encode, "seen long, hashes binary")
+    path = work_path(docs.sparkSession, "hashed-words")
+    docs.mapInPandas(encode, "seen long, hashes binary").write.parquet(path)
+    reader = docs.sparkSession.newSession()
+    reader.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", _BLOCKS_READ)
+    return reader.read.parquet(path)
 
 
 def busy_buckets(hashed: DataFrame, busy: list[np.ndarray], bits: int, least: int) -> np.ndarray:
@@ -291,7 +301,7 @@ def count_phrases(docs: DataFrame, busy: list[np.ndarray], bits: int) -> DataFra
 def mine_group(docs: DataFrame, n_words: int, least: int) -> DataFrame:
     """``lang``, ``words`` and occurrences ``a`` of all phrases of one to four words with at least ``least`` in texts of about ``n_words``."""
     bits = min(max((n_words // 4).bit_length(), _LEAST_BUCKET_BITS), _MOST_BUCKET_BITS)
-    hashed = stored(hash_words(docs), "hashed-words")
+    hashed = hash_words(docs)
     busy: list[np.ndarray] = []
     for _ in range(MOST_WORDS):
         busy.append(busy_buckets(hashed, busy, bits, least))

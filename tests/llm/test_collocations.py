@@ -61,6 +61,15 @@ def test_languages_can_be_mined_apart(spark, monkeypatch):
     assert sorted(map(tuple, C.collocations(df, 10).collect())) == plain(docs, 10, 2000)
 
 
+def test_a_task_is_given_few_blocks_of_hashes_at_once(spark):
+    docs = spark.createDataFrame([(lang, text.encode()) for text, lang in made_up(3, 60)], "lang string, text binary")
+    hashed = C.hash_words(docs.repartition(24))
+    sizes = hashed.coalesce(1).mapInPandas(lambda batches: (pd.DataFrame({"n": [len(b)]}) for b in batches), "n long")
+    rows = [r.n for r in sizes.collect()]
+    assert sum(rows) == hashed.count() > 10
+    assert max(rows) <= 8
+
+
 def test_words_and_phrases_stay_off_the_driver(spark, monkeypatch):
     docs = made_up(5, 60)
     df = spark.createDataFrame([(i, *d, "w", 1, "x") for i, d in enumerate(docs)], DOCS)
